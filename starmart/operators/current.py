@@ -51,3 +51,15 @@ def current_zone(raw: DataFrame) -> DataFrame:
     Exact repeats inside that landing are kept.
     """
     return raw.join(latest_landing_per_key(raw), ["object_key", "landed_at"], "left_semi")
+
+
+def current_lines_where(raw: DataFrame, condition) -> DataFrame:
+    """Current lines that satisfy ``condition``, without ranking the whole table.
+
+    A line whose latest version satisfies the condition has at least one
+    version that does, so the sale_ids of the matching rows (found with the
+    condition pushed to the scan) bound the work: only their versions are
+    ranked, and the condition is applied again to the current version.
+    """
+    ids = raw.where(condition).select("sale_id").distinct()
+    return current_lines(raw.join(ids, "sale_id", "left_semi")).where(condition)

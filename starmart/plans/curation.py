@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key
 from starmart.functions.keys import daily_file_key
-from starmart.operators.calendar import date_spine
-from starmart.operators.curate import curate_sales, sales_for_date as select_sales, to_fact_rows
-from starmart.operators.current import current_lines, current_zone
+from starmart.operators.curate import curate_sales, parse_sales_key, sales_for_date as select_sales, to_fact_rows
+from starmart.operators.current import current_lines, current_lines_where, current_zone
 from starmart.operators.dedup import dedup_orders
 from starmart.schemas import FACT_COLUMNS, SALE_COLUMNS
 from starmart.session import work_path
@@ -26,9 +25,16 @@ from starmart.sources import tables
 from starmart.sources.raw_zone import read_raw_zone
 
 
-def sales_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the sales service serves: per sale_id, its row from the latest landing."""
-    return current_lines(tables.raw_sales(spark, data_dir)).select(*SALE_COLUMNS)
+def sales_source(spark: SparkSession, data_dir: str, date_keys: list[int] | None = None) -> DataFrame:
+    """What the sales service serves: per sale_id, its row from the latest landing.
+
+    With ``date_keys`` only the lines dated on those keys, found without
+    ranking every line of the table.
+    """
+    raw = tables.raw_sales(spark, data_dir)
+    if date_keys is None:
+        return current_lines(raw).select(*SALE_COLUMNS)
+    return current_lines_where(raw, F.col("date_id").isin([int(k) for k in date_keys])).select(*SALE_COLUMNS)
 
 
 def curate_sales_batch(
@@ -100,7 +106,8 @@ def rebuild_fact_months(
 
 def sales_for_date(spark: SparkSession, data_dir: str, date_key: str | None = "20251128") -> DataFrame:
     """Every sale line of one date key from the sales source; a non-integer key raises."""
-    return select_sales(sales_source(spark, data_dir), date_key)
+    key = parse_sales_key(date_key)
+    return select_sales(sales_source(spark, data_dir, [key]), key)
 
 
 SALES_FOR_DATE_SQL = """SELECT sale_id, order_id, date_id, product_id, customer_id, store_id, quantity, unit_price,
@@ -115,17 +122,6 @@ def daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.groupBy("date_id").agg(F.count(F.lit(1)).alias("records"), records_json().alias("payload"))
 
 
-def _landed_counts(spark: SparkSession, root: str, keys: list[int]) -> DataFrame:
-    """Rows landed per requested key, read back from the raw zone (0 when none)."""
-    back = read_raw_zone(spark, root)
-    key = (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).cast("int")
-    per = back.groupBy(key.alias("date_key")).agg(F.count(F.lit(1)).alias("records"))
-    wanted = spark.createDataFrame([(int(k),) for k in sorted(set(keys))], "date_key int")
-    return wanted.join(per, "date_key", "left").select(
-        "date_key", F.coalesce("records", F.lit(0).cast("bigint")).alias("records")
-    )
-
-
 def replay_date_key_for(run_date: dt.date | str, year: int = 2025) -> int:
     d = dt.date.fromisoformat(str(run_date))
     return year * 10000 + d.month * 100 + d.day
@@ -140,8 +136,10 @@ def ingest_day(
     """
     root = root or work_path(spark, "raw")
     key = replay_date_key_for(run_date)
-    land_daily_files(sales_source(spark, data_dir), root, [key])
-    return _landed_counts(spark, root, [key]).select("date_key", "records", F.lit("success").alias("status"))
+    landing = land_daily_files(sales_source(spark, data_dir, [key]), root, [key])
+    return spark.createDataFrame(
+        [(key, landing.records[key], "success")], "date_key int, records bigint, status string"
+    )
 
 
 def backfill_raw_zone(
@@ -155,12 +153,11 @@ def backfill_raw_zone(
     root = root or work_path(spark, "raw")
     s, e = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     keys = [int((s + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range((e - s).days + 1)]
-    land_daily_files(sales_source(spark, data_dir), root, keys)
-    counts = _landed_counts(spark, root, keys)
-    days = date_spine(spark, s, e)
-    return days.join(
-        counts.withColumn("day", date_from_key("date_key")).drop("date_key"), "day", "left"
-    ).select("day", daily_file_key("day").alias("object_key"), F.coalesce("records", F.lit(0).cast("bigint")).alias("records"))
+    landing = land_daily_files(sales_source(spark, data_dir, keys), root, keys)
+    per_day = spark.createDataFrame(list(landing.records.items()), "date_key int, records bigint")
+    return per_day.select(
+        date_from_key("date_key").alias("day"), daily_file_key(date_from_key("date_key")).alias("object_key"), "records"
+    )
 
 
 def historical_backfill(
@@ -180,9 +177,22 @@ def historical_backfill(
     fact_path = fact_path or work_path(spark, "fact")
     s, e = dt.date(year, 1, 1), dt.date(year, 12, 31)
     keys = [int((s + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range((e - s).days + 1)]
-    land_daily_files(sales_source(spark, data_dir), root, keys)
-    landed = read_raw_zone(spark, root, s, e).select(*SALE_COLUMNS)
-    write_fact(curate_sales(landed, "batch", at), fact_path, "append")
+    land_daily_files(sales_source(spark, data_dir, keys), root, keys)
+    return curate_raw_zone(spark, root, fact_path, s, e, "batch", at)
+
+
+def curate_raw_zone(
+    spark: SparkSession,
+    raw_root: str,
+    fact_path: str,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    scope: str = "batch",
+    at: dt.datetime | None = None,
+) -> DataFrame:
+    """Curate the landed daily files of a date range as one batch and append them to the fact."""
+    landed = read_raw_zone(spark, raw_root, start, end).select(*SALE_COLUMNS)
+    write_fact(curate_sales(landed, scope, at), fact_path, "append")
     return read_fact(spark, fact_path)
 
 
@@ -212,8 +222,6 @@ def curated_sales_for_day(
     fact_path = fact_path or work_path(spark, "fact")
     s, e = quarter_bounds(d)
     keys = [int((s + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range((e - s).days + 1)]
-    land_daily_files(sales_source(spark, data_dir), root, keys)
-    landed = read_raw_zone(spark, root, s, e).select(*SALE_COLUMNS)
-    write_fact(curate_sales(landed, "day", at), fact_path, "append")
-    fact = read_fact(spark, fact_path)
+    land_daily_files(sales_source(spark, data_dir, keys), root, keys)
+    fact = curate_raw_zone(spark, root, fact_path, s, e, "day", at)
     return fact.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("date") == F.lit(d))).select(*FACT_COLUMNS)

@@ -97,9 +97,10 @@ def test_landing_round_trip_replaces_days_and_lands_empty_days(spark, scratch):
         "date_id", F.when(F.col("sale_id") <= 4, 20250101).when(F.col("sale_id") <= 6, 20250103).otherwise(20250229)
     ).select(*SALE_COLUMNS)
     keys = [20250101, 20250102, 20250103, 20250229]
-    written = land_daily_files(src, root, keys, records_per_file=3)
-    assert "year=2025/month=01/day=02/sales_2025-01-02.json" in written
-    assert "year=2025/month=02/day=29/sales_2025-02-29.json" in written
+    landing = land_daily_files(src, root, keys, records_per_file=3)
+    assert landing.records == {20250101: 4, 20250102: 0, 20250103: 2, 20250229: 1}
+    assert "year=2025/month=01/day=02/sales_2025-01-02.json" in landing.objects
+    assert "year=2025/month=02/day=29/sales_2025-02-29.json" in landing.objects
     with open(os.path.join(root, "year=2025/month=01/day=02/sales_2025-01-02.json")) as f:
         assert f.read().strip() == "[]"
     day1 = sorted(n for n in os.listdir(os.path.join(root, "year=2025/month=01/day=01")) if n.endswith(".json"))
