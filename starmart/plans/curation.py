@@ -116,6 +116,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC)
 WHERE rn = 1 AND date_id = 20251128"""
 
 
+# The current lines of the sales source, as SQL.
+_SOURCE_SQL = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC) AS rn
+                  FROM raw_sales) WHERE rn = 1)"""
+
+
 def daily_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sale lines as one JSON array of records, ascending sale_id."""
     src = sales_source(spark, data_dir).where(F.col("date_id").isNotNull())
@@ -142,6 +147,10 @@ def ingest_day(
     )
 
 
+INGEST_DAY_SQL = f"""SELECT CAST(20251128 AS INTEGER) AS date_key, count(*) AS records, 'success' AS status
+FROM {_SOURCE_SQL} WHERE date_id = 20251128"""
+
+
 def backfill_raw_zone(
     spark: SparkSession,
     data_dir: str,
@@ -160,6 +169,16 @@ def backfill_raw_zone(
     )
 
 
+BACKFILL_RAW_ZONE_SQL = f"""WITH days AS (
+  SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+),
+n AS (SELECT date_id, count(*) AS c FROM {_SOURCE_SQL} GROUP BY date_id)
+SELECT day, 'year=' || strftime(day, '%Y') || '/month=' || strftime(day, '%m') || '/day=' || strftime(day, '%d')
+            || '/sales_' || strftime(day, '%Y-%m-%d') || '.json' AS object_key,
+       coalesce(n.c, 0) AS records
+FROM days LEFT JOIN n ON n.date_id = CAST(strftime(day, '%Y%m%d') AS INTEGER)"""
+
+
 def historical_backfill(
     spark: SparkSession,
     data_dir: str,

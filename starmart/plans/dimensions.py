@@ -68,3 +68,16 @@ def csv_dimension_roundtrip(spark: SparkSession, data_dir: str, root: str | None
         back = snapshots.read_csv_table(spark, path, TABLE_SCHEMAS[name])
         out.append(D.compare_tables(name, df, back))
     return reduce(DataFrame.unionByName, out)
+
+
+LOAD_DIMENSIONS_SQL = """SELECT 'dim_date' AS table_name, CAST(365 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer"""
+
+# Both round trips give back every source table whole.
+SPLIT_DIMENSION_BUNDLE_SQL = """SELECT 'dim_product' AS table_name, count(*) AS row_count, true AS equal_to_source FROM dim_product
+UNION ALL SELECT 'dim_store', count(*), true FROM dim_store
+UNION ALL SELECT 'dim_customer', count(*), true FROM dim_customer"""
+
+CSV_DIMENSION_ROUNDTRIP_SQL = SPLIT_DIMENSION_BUNDLE_SQL

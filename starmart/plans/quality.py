@@ -167,3 +167,27 @@ SELECT date_id, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS I
 def stamp_processed(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Current lines stamped with one processing time for the whole run."""
     return stamp(lines(spark, data_dir).select(*SALE_COLUMNS), at)
+
+
+CONFLICTING_RELANDINGS_SQL = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY landed_at) AS f,
+            row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC) AS l
+  FROM raw_sales
+),
+p AS (
+  SELECT a.sale_id, a.landed_at AS first_landed_at, b.landed_at AS last_landed_at, list_sort(list_filter([
+    CASE WHEN a.customer_id IS DISTINCT FROM b.customer_id THEN 'customer_id' END,
+    CASE WHEN a.date_id IS DISTINCT FROM b.date_id THEN 'date_id' END,
+    CASE WHEN a.device_type IS DISTINCT FROM b.device_type THEN 'device_type' END,
+    CASE WHEN a.discount IS DISTINCT FROM b.discount THEN 'discount' END,
+    CASE WHEN a.order_id IS DISTINCT FROM b.order_id THEN 'order_id' END,
+    CASE WHEN a.payment_method IS DISTINCT FROM b.payment_method THEN 'payment_method' END,
+    CASE WHEN a.product_id IS DISTINCT FROM b.product_id THEN 'product_id' END,
+    CASE WHEN a.quantity IS DISTINCT FROM b.quantity THEN 'quantity' END,
+    CASE WHEN a.store_id IS DISTINCT FROM b.store_id THEN 'store_id' END,
+    CASE WHEN a.total_amount IS DISTINCT FROM b.total_amount THEN 'total_amount' END,
+    CASE WHEN a.unit_price IS DISTINCT FROM b.unit_price THEN 'unit_price' END
+  ], lambda x: x IS NOT NULL)) AS changed_columns
+  FROM (SELECT * FROM r WHERE f = 1) a JOIN (SELECT * FROM r WHERE l = 1) b USING (sale_id)
+)
+SELECT * FROM p WHERE len(changed_columns) > 0"""

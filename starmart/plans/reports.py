@@ -442,3 +442,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty products sold on the most sale lines."""
     return R.approx_top_products(lines(spark, data_dir))
+
+
+APPROX_TOP_PRODUCTS_SQL = f"""WITH {DATED_CTE}
+SELECT product_id, CAST(count(*) AS DOUBLE) AS estimated_lines FROM cur GROUP BY product_id
+ORDER BY count(*) DESC, product_id ASC NULLS LAST LIMIT 20"""
