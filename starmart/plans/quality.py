@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import quality as Q
 from starmart.operators.curate import stamp_processed as stamp
 from starmart.operators.current import current_lines, first_lines
 from starmart.plans.common import DATED_CTE, customers, lines, products, stores
 from starmart.schemas import SALE_COLUMNS, SOURCE_DIMENSIONS
+from starmart.session import work_path
 from starmart.sources import tables
 
 
@@ -39,9 +41,21 @@ SELECT sale_id, total_amount, expected_total,
 FROM t WHERE total_amount IS NULL OR expected_total IS NULL OR total_amount <> expected_total"""
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines breaking a domain or key rule, with every rule they break."""
-    return Q.quarantine_bad_rows(lines(spark, data_dir), products(spark, data_dir), stores(spark, data_dir), customers(spark, data_dir))
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Validate current lines; write failing lines with their reasons to a quarantine table.
+
+    One pass checks every line and one write splits them by status: lines
+    breaking a rule go to ``status=quarantined`` with their reasons, the
+    others to ``status=passed``, ready to be curated. Returns sale_id and
+    reasons of the quarantined lines, read back.
+    """
+    out_root = out_root or work_path(spark, "validated")
+    checked = Q.quarantine_rules(
+        lines(spark, data_dir), products(spark, data_dir), stores(spark, data_dir), customers(spark, data_dir)
+    )
+    status = F.when(F.size("reasons") > 0, "quarantined").otherwise("passed")
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_root)
+    return spark.read.parquet(f"{out_root}/status=quarantined").select("sale_id", "reasons")
 
 
 QUARANTINE_BAD_ROWS_SQL = f"""WITH {DATED_CTE},

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck
-from starmart.plans import curation, dimensions, landing
+from starmart.plans import curation, dimensions, landing, quality
 from starmart.sources.raw_zone import read_raw_zone
 
 CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id ORDER BY landed_at DESC) AS rn
@@ -118,3 +118,32 @@ def test_landing_reports_on_the_tables(spark, small_dir):
     parsed = rows.groupBy("file_id").count().collect()
     records = {r["file_id"]: r["records"] for r in audit if r["shape"] in ("array", "wrapped", "lines")}
     assert {r["file_id"]: r["count"] for r in parsed} == {k: v for k, v in records.items() if v > 0}
+
+
+def test_quarantine_splits_lines_by_status(spark, small_dir, con, scratch):
+    out = os.path.join(scratch, "validated")
+    bad = quality.quarantine_bad_rows(spark, small_dir, out)
+    passed = spark.read.parquet(os.path.join(out, "status=passed"))
+    total = one(con, "SELECT count(DISTINCT sale_id) FROM raw_sales")
+    assert bad.count() + passed.count() == total
+    assert passed.where("size(reasons) > 0").count() == 0
+    assert bad.join(passed, "sale_id").count() == 0
+
+
+def test_daily_payloads_parse_back_to_the_days_rows(spark, small_dir, con):
+    from starmart.schemas import SALE_SCHEMA
+
+    p = curation.daily_payloads(spark, small_dir)
+    rows = p.select("date_id", "records", F.explode(F.from_json("payload", f"array<{SALE_SCHEMA.simpleString()}>")).alias("r"))
+    parsed = rows.select("r.*")
+    assert p.agg(F.sum("records")).first()[0] == one(con, f"SELECT count(*) FROM {CURRENT} WHERE date_id IS NOT NULL")
+    src = spark.read.parquet(os.path.join(small_dir, "raw_sales.parquet"))
+    from starmart.operators.current import current_lines
+
+    cur = current_lines(src).where("date_id is not null").select(*SALE_SCHEMA.fieldNames())
+    assert parsed.exceptAll(cur).count() == 0 and cur.exceptAll(parsed).count() == 0
+    import json
+
+    first = json.loads(p.orderBy("date_id").first()["payload"])
+    assert [r["sale_id"] for r in first] == sorted(r["sale_id"] for r in first)
+    assert all(set(r) == set(SALE_SCHEMA.fieldNames()) for r in first)
