@@ -8,13 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC calendar days, adaptive execution for skewed
-# keys and coalesced shuffles, and no web UI.
+# keys and coalesced shuffles, streaming state kept in RocksDB (on local disk
+# of the executors, checkpointed to the shared folder) instead of the JVM
+# heap, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
