@@ -6,7 +6,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators.curate import curate_sales, parse_sales_key, sales_for_date
 from starmart.operators.dedup import dedup_orders
