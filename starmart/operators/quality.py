@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, file_day
@@ -141,23 +141,34 @@ def dimension_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(lines: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
-    """Foreign keys with no dimension row, with their lines and revenue; null ids are not orphans."""
+    """Foreign keys with no dimension row, with their lines and revenue; null ids are not orphans.
 
-    def orphans(kind: str, key: str, dim: DataFrame) -> DataFrame:
-        per_key = (
-            lines.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("lines"), money_sum("total_amount").alias("revenue"))
-        )
-        return per_key.join(dim.select(key), key, "left_anti").select(
-            F.lit(kind).alias("key_kind"), F.col(key).alias("key_value"), "lines", "revenue"
-        )
-
-    return (
-        orphans("product", "product_id", products)
-        .unionByName(orphans("store", "store_id", stores))
-        .unionByName(orphans("customer", "customer_id", customers))
+    Each line is unpivoted into its (key_kind, key_value) pairs in one pass
+    and aggregated per key before the anti-join against the union of the
+    dimensions' keys, so the fact is read once and the join sees one row
+    per key.
+    """
+    pairs = lines.select(
+        "total_amount",
+        F.explode(
+            F.array(
+                F.struct(F.lit("product").alias("key_kind"), F.col("product_id").alias("key_value")),
+                F.struct(F.lit("store").alias("key_kind"), F.col("store_id").alias("key_value")),
+                F.struct(F.lit("customer").alias("key_kind"), F.col("customer_id").alias("key_value")),
+            )
+        ).alias("k"),
+    ).select("k.key_kind", "k.key_value", "total_amount")
+    per_key = (
+        pairs.where(F.col("key_value").isNotNull())
+        .groupBy("key_kind", "key_value")
+        .agg(F.count(F.lit(1)).alias("lines"), money_sum("total_amount").alias("revenue"))
+    )
+    known = (
+        products.select(F.lit("product").alias("key_kind"), F.col("product_id").alias("key_value"))
+        .unionByName(stores.select(F.lit("store").alias("key_kind"), F.col("store_id").alias("key_value")))
+        .unionByName(customers.select(F.lit("customer").alias("key_kind"), F.col("customer_id").alias("key_value")))
     )
+    return per_key.join(known, ["key_kind", "key_value"], "left_anti")
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
@@ -181,15 +192,27 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 COMPARED_COLUMNS = sorted(c for c in SALE_COLUMNS if c != "sale_id")
 
 
-def conflicting_relandings(first: DataFrame, latest: DataFrame) -> DataFrame:
+def conflicting_relandings(raw: DataFrame) -> DataFrame:
     """sale_ids whose values differ between their first and latest landing.
 
-    ``first`` and ``latest`` hold one row per sale_id each; they are joined on
-    the unique sale_id, so no key is hot.
+    One window over each sale_id's landings, ordered by landed_at, yields
+    both the first and the latest row, so the table is shuffled once.
     """
-    f = first.select("sale_id", F.col("landed_at").alias("first_landed_at"), *[F.col(c).alias(f"f_{c}") for c in COMPARED_COLUMNS])
-    la = latest.select("sale_id", F.col("landed_at").alias("last_landed_at"), *[F.col(c).alias(f"l_{c}") for c in COMPARED_COLUMNS])
-    j = f.join(la, "sale_id")
+    w = Window.partitionBy("sale_id").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row = F.struct(F.col("landed_at"), *[F.col(c) for c in COMPARED_COLUMNS])
+    ends = raw.select(
+        "sale_id",
+        F.first(row).over(w).alias("f"),
+        F.last(row).over(w).alias("l"),
+        F.row_number().over(Window.partitionBy("sale_id").orderBy("landed_at")).alias("_k"),
+    ).where(F.col("_k") == 1)
+    j = ends.select(
+        "sale_id",
+        F.col("f.landed_at").alias("first_landed_at"),
+        F.col("l.landed_at").alias("last_landed_at"),
+        *[F.col(f"f.{c}").alias(f"f_{c}") for c in COMPARED_COLUMNS],
+        *[F.col(f"l.{c}").alias(f"l_{c}") for c in COMPARED_COLUMNS],
+    )
     changed = F.filter(
         F.array(*[F.when(~F.col(f"f_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]),
         lambda x: x.isNotNull(),

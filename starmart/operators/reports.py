@@ -209,20 +209,31 @@ def days_between(span: DataFrame) -> DataFrame:
 
 
 def daily_revenue_running(lines: DataFrame) -> DataFrame:
-    """Daily revenue with month-to-date and trailing seven-day totals, gaps filled with 0."""
+    """Daily revenue with month-to-date and trailing seven-day totals, gaps filled with 0.
+
+    The daily totals (one row per calendar day with sales) are gathered into
+    one map together with the first and last day, and the spine of days is
+    expanded from it: the lines are read once, and what is gathered grows
+    with the calendar span, not with the data.
+    """
     daily = only_dated(lines).groupBy("date").agg(
         F.count(F.lit(1)).alias("lines"), money_sum("total_amount").alias("revenue")
     )
-    spine = days_between(date_span(lines))
-    filled = spine.join(daily.withColumnRenamed("date", "day"), "day", "left").select(
+    span = daily.agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.map_from_entries(F.collect_list(F.struct("date", F.struct("lines", "revenue")))).alias("by_day"),
+    )
+    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), "by_day")
+    found = F.element_at(F.col("by_day"), F.col("day"))
+    filled = days.select(
         "day",
-        F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
-        F.coalesce("revenue", F.lit(0).cast(SUM_MONEY)).alias("revenue"),
+        F.coalesce(found["lines"], F.lit(0).cast("bigint")).alias("lines"),
+        F.coalesce(found["revenue"], F.lit(0).cast(SUM_MONEY)).alias("revenue"),
     )
     # One row per calendar day of the span: small, so windows over it are cheap.
     mtd = Window.partitionBy(F.year("day"), F.month("day")).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    day_no = F.unix_date("day")
-    trailing = Window.orderBy(day_no).rangeBetween(-6, 0)
+    trailing = Window.orderBy(F.unix_date("day")).rangeBetween(-6, 0)
     return filled.select(
         "day",
         "lines",
@@ -352,15 +363,24 @@ def store_rank_in_country(lines: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(lines: DataFrame) -> DataFrame:
-    """Active and newly acquired customers per month."""
-    d = only_dated(lines).where(F.col("customer_id").isNotNull())
-    active = d.groupBy("year", "month").agg(F.countDistinct("customer_id").alias("active_customers"))
-    first = d.groupBy("customer_id").agg(F.min("date").alias("first_date"))
-    new = first.groupBy(
-        F.year("first_date").cast("int").alias("year"), F.month("first_date").cast("int").alias("month")
-    ).agg(F.count(F.lit(1)).alias("new_customers"))
-    return active.join(new, ["year", "month"], "left").select(
-        "year", "month", "active_customers", F.coalesce("new_customers", F.lit(0).cast("bigint")).alias("new_customers")
+    """Active and newly acquired customers per month.
+
+    Lines first shrink to one row per (customer, month); a customer's first
+    month is then found with a window over those rows, at most one per
+    calendar month, so even a customer with a huge share of the lines
+    stays a small group. One scan, no join.
+    """
+    months = (
+        only_dated(lines)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    ym = F.col("year") * 100 + F.col("month")
+    first = F.min(ym).over(Window.partitionBy("customer_id"))
+    flagged = months.withColumn("_new", (ym == first).cast("int"))
+    return flagged.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_new").cast("bigint").alias("new_customers")
     )
 
 

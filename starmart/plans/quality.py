@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality as Q
 from starmart.operators.curate import stamp_processed as stamp
-from starmart.operators.current import current_lines, first_lines
 from starmart.plans.common import DATED_CTE, customers, lines, products, stores
 from starmart.schemas import SALE_COLUMNS, SOURCE_DIMENSIONS
 from starmart.session import work_path
@@ -144,8 +143,7 @@ FROM a JOIN b USING (sale_id) WHERE a.copies > 1"""
 
 def conflicting_relandings(spark: SparkSession, data_dir: str) -> DataFrame:
     """sale_ids whose values changed between their first and latest landing."""
-    raw = tables.raw_sales(spark, data_dir)
-    return Q.conflicting_relandings(first_lines(raw), current_lines(raw))
+    return Q.conflicting_relandings(tables.raw_sales(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
