@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, file_day
@@ -195,17 +195,12 @@ COMPARED_COLUMNS = sorted(c for c in SALE_COLUMNS if c != "sale_id")
 def conflicting_relandings(raw: DataFrame) -> DataFrame:
     """sale_ids whose values differ between their first and latest landing.
 
-    One window over each sale_id's landings, ordered by landed_at, yields
-    both the first and the latest row, so the table is shuffled once.
+    One aggregation per sale_id takes its row with the least and with the
+    greatest landed_at. It is partial on the map side, so a line with very
+    many copies still sends one pair of rows per task through the shuffle.
     """
-    w = Window.partitionBy("sale_id").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = F.struct(F.col("landed_at"), *[F.col(c) for c in COMPARED_COLUMNS])
-    ends = raw.select(
-        "sale_id",
-        F.first(row).over(w).alias("f"),
-        F.last(row).over(w).alias("l"),
-        F.row_number().over(Window.partitionBy("sale_id").orderBy("landed_at")).alias("_k"),
-    ).where(F.col("_k") == 1)
+    ends = raw.groupBy("sale_id").agg(F.min_by(row, "landed_at").alias("f"), F.max_by(row, "landed_at").alias("l"))
     j = ends.select(
         "sale_id",
         F.col("f.landed_at").alias("first_landed_at"),
