@@ -25,16 +25,26 @@ from starmart.sources import tables
 from starmart.sources.raw_zone import read_raw_zone
 
 
+# Up to this many requested days, lines are found through their sale_ids
+# instead of ranking the whole table (see sales_source).
+FEW_DAYS = 31
+
+
 def sales_source(spark: SparkSession, data_dir: str, date_keys: list[int] | None = None) -> DataFrame:
     """What the sales service serves: per sale_id, its row from the latest landing.
 
-    With ``date_keys`` only the lines dated on those keys, found without
-    ranking every line of the table.
+    With ``date_keys`` only the lines dated on those keys. For a few days
+    (a daily ingest, a month) the sale_ids with a version on those days are
+    found first through a pushed-down filter and only their versions are
+    ranked; for longer ranges ranking the whole table once is cheaper.
     """
     raw = tables.raw_sales(spark, data_dir)
     if date_keys is None:
         return current_lines(raw).select(*SALE_COLUMNS)
-    return current_lines_where(raw, F.col("date_id").isin([int(k) for k in date_keys])).select(*SALE_COLUMNS)
+    on_days = F.col("date_id").isin([int(k) for k in date_keys])
+    if len(set(date_keys)) <= FEW_DAYS:
+        return current_lines_where(raw, on_days).select(*SALE_COLUMNS)
+    return current_lines(raw).where(on_days).select(*SALE_COLUMNS)
 
 
 def curate_sales_batch(
