@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, file_day
 from starmart.functions.money import money_sum, net_amount
+from starmart.operators.current import current_lines, first_lines
 from starmart.schemas import SALE_COLUMNS
 
 # Allowed values of the two label columns, compared exactly.
@@ -195,19 +196,19 @@ COMPARED_COLUMNS = sorted(c for c in SALE_COLUMNS if c != "sale_id")
 def conflicting_relandings(raw: DataFrame) -> DataFrame:
     """sale_ids whose values differ between their first and latest landing.
 
-    One aggregation per sale_id takes its row with the least and with the
-    greatest landed_at. It is partial on the map side, so a line with very
-    many copies still sends one pair of rows per task through the shuffle.
+    The first and the latest row of each sale_id come from two
+    ``row_number() == 1`` selections, each limited per map task before its
+    shuffle, so a line with very many copies sends at most one row per task;
+    the two results, one row per sale_id each, are joined on that unique key.
     """
-    row = F.struct(F.col("landed_at"), *[F.col(c) for c in COMPARED_COLUMNS])
-    ends = raw.groupBy("sale_id").agg(F.min_by(row, "landed_at").alias("f"), F.max_by(row, "landed_at").alias("l"))
-    j = ends.select(
-        "sale_id",
-        F.col("f.landed_at").alias("first_landed_at"),
-        F.col("l.landed_at").alias("last_landed_at"),
-        *[F.col(f"f.{c}").alias(f"f_{c}") for c in COMPARED_COLUMNS],
-        *[F.col(f"l.{c}").alias(f"l_{c}") for c in COMPARED_COLUMNS],
+    cols = ["sale_id", "landed_at", *COMPARED_COLUMNS]
+    f = first_lines(raw.select(*cols)).select(
+        "sale_id", F.col("landed_at").alias("first_landed_at"), *[F.col(c).alias(f"f_{c}") for c in COMPARED_COLUMNS]
+    )
+    la = current_lines(raw.select(*cols)).select(
+        "sale_id", F.col("landed_at").alias("last_landed_at"), *[F.col(c).alias(f"l_{c}") for c in COMPARED_COLUMNS]
     )
+    j = f.join(la, "sale_id")
     changed = F.filter(
         F.array(*[F.when(~F.col(f"f_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]),
         lambda x: x.isNotNull(),
