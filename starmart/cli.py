@@ -88,6 +88,7 @@ CATALOG = {
     "fact_raw_reconciliation": monitoring.fact_raw_reconciliation,
     "landing_delay": monitoring.landing_delay,
     "late_arrival_profile": monitoring.late_arrival_profile,
+    "curate_notified_landings": curation.curate_notified_landings,
 }
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key
-from starmart.functions.keys import daily_file_key
+from starmart.functions.keys import daily_file_key, is_sales_file, percent_decode
+from starmart.operators import landing as L
+from starmart.operators import notices as N
 from starmart.operators.curate import curate_sales, parse_sales_key, sales_for_date as select_sales, to_fact_rows
 from starmart.operators.current import current_lines, current_lines_where, current_zone
 from starmart.operators.dedup import dedup_orders
@@ -225,6 +227,31 @@ def curate_raw_zone(
     return read_fact(spark, fact_path)
 
 
+def curate_notified_landings(
+    spark: SparkSession, data_dir: str, fact_path: str | None = None, at: dt.datetime | None = None
+) -> DataFrame:
+    """Curate every landed sales file that an arrival notice announced, one landing at a time.
+
+    Notices are turned into created daily sales files (redeliveries once);
+    each is matched to its landed object by key (decoded as object stores
+    encode keys, so a '+' is a space) and landing time. The matched bodies
+    are parsed with the strict record schema, each landing keeps one line per
+    order (the lowest sale_id), and every landing's lines are appended to the
+    fact. Landings nobody announced are not curated; unparseable bodies give
+    no lines.
+    """
+    fact_path = fact_path or work_path(spark, "fact")
+    notices = tables.arrival_notices(spark, data_dir)
+    announced = N.notice_events(notices).where(F.col("event_name").startswith("ObjectCreated")).select(
+        percent_decode("raw_key", plus_is_space=True).alias("object_key"), F.col("event_time").alias("landed_at")
+    ).where(is_sales_file("object_key")).distinct()
+    files = tables.landed_files(spark, data_dir).join(announced, ["object_key", "landed_at"], "left_semi")
+    rows, _ = L.parse_landed_files(files)
+    kept = dedup_orders(rows, ["file_id", "order_id"])
+    write_fact(to_fact_rows(kept, at), fact_path, "append")
+    return read_fact(spark, fact_path)
+
+
 def quarter_bounds(day: dt.date) -> tuple[dt.date, dt.date]:
     q0 = (day.month - 1) // 3 * 3 + 1
     start = dt.date(day.year, q0, 1)

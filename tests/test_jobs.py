@@ -147,3 +147,63 @@ def test_daily_payloads_parse_back_to_the_days_rows(spark, small_dir, con):
     first = json.loads(p.orderBy("date_id").first()["payload"])
     assert [r["sale_id"] for r in first] == sorted(r["sale_id"] for r in first)
     assert all(set(r) == set(SALE_SCHEMA.fieldNames()) for r in first)
+
+
+def _python_records(body: str):
+    """Records of a landed body the way the strict parser reads them, or None when unparseable."""
+    import json
+
+    text = body.strip()
+    if not text:
+        return []
+    try:
+        doc = json.loads(text)
+        if isinstance(doc, list):
+            return doc
+        if isinstance(doc, dict) and isinstance(doc.get("array"), list) and len([x for x in body.splitlines() if x.strip()]) < 2:
+            return doc["array"]
+    except ValueError:
+        pass
+    out = []
+    for line in body.splitlines():
+        if line.strip():
+            try:
+                rec = json.loads(line)
+            except ValueError:
+                return None
+            if not isinstance(rec, dict):
+                return None
+            out.append(rec)
+    return out
+
+
+def test_notified_landings_match_brute_force(spark, small_dir, scratch):
+    import re
+    import urllib.parse
+
+    import pandas as pd
+
+    notices = pd.read_parquet(os.path.join(small_dir, "arrival_notices.parquet")).drop_duplicates("notice_id")
+    announced = set()
+    for recs in notices["records"]:
+        for ev in recs:
+            key = urllib.parse.unquote_plus(ev["object_key"])
+            if ev["event_name"].startswith("ObjectCreated") and re.fullmatch(r"year=\d{4}/month=\d{2}/day=\d{2}/[^/]+\.json", key):
+                announced.add((key, pd.Timestamp(ev["event_time"])))
+    files = pd.read_parquet(os.path.join(small_dir, "landed_files.parquet"))
+    expected = []
+    for _, f in files.iterrows():
+        if (f["object_key"], pd.Timestamp(f["landed_at"])) not in announced:
+            continue
+        recs = _python_records(f["body"]) or []
+        best = {}
+        for r in recs:
+            sid = r.get("sale_id") if isinstance(r.get("sale_id"), int) else None
+            oid = r.get("order_id") if isinstance(r.get("order_id"), int) else None
+            cur = best.get(oid, "none")
+            if cur == "none" or (sid is not None and (cur is None or sid < cur)):
+                best[oid] = sid
+        expected.extend(best.values())
+    got = [r["sale_id"] for r in curation.curate_notified_landings(spark, small_dir, os.path.join(scratch, "fact")).collect()]
+    key = lambda x: (x is None, x or 0)
+    assert sorted(got, key=key) == sorted(expected, key=key)
