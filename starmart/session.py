@@ -57,3 +57,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/starmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def sizing_conf(shuffle_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings sized for a job whose biggest shuffle moves about ``shuffle_bytes``.
+
+    The initial number of shuffle partitions gives each reducer about
+    ``target_partition_bytes`` (256 MiB by default), never fewer than 200;
+    adaptive execution then coalesces small ones and splits skewed ones
+    around the same advisory size. Input splits are read at 256 MiB so a
+    scan task stays within executor memory while keeping task counts sane.
+    For a 100 TB raw table whose pruned shuffle moves some 20 TB, this gives
+    about 80,000 partitions.
+    """
+    partitions = max(200, -(-int(shuffle_bytes) // int(target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024**2),
+    }

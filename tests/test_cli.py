@@ -30,3 +30,12 @@ def test_runner_writes_a_report(small_dir, scratch):
     assert parts
     with open(os.path.join(out, parts[0])) as f:
         assert f.readline().strip() == "year,month,lines,orders,units,revenue"
+
+
+def test_sizing_grows_with_the_shuffle():
+    from starmart.session import sizing_conf
+
+    small = sizing_conf(10 * 1024**3)
+    big = sizing_conf(20 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 20 * 1024**4 // (256 * 1024**2)

@@ -24,7 +24,13 @@ def con(small_dir):
     return duck(small_dir)
 
 
-def test_batch_curation_keeps_one_row_per_order(spark, small_dir, con, scratch):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def any_dir(request, small_dir, odd_dir):
+    return small_dir if request.param == "sf0.001" else odd_dir
+
+
+def test_batch_curation_keeps_one_row_per_order(spark, any_dir, scratch):
+    small_dir, con = any_dir, duck(any_dir)
     fact = curation.curate_sales_batch(spark, small_dir, os.path.join(scratch, "fact"))
     orders = one(con, f"SELECT count(DISTINCT coalesce(order_id, -1)) FROM {ZONE}")
     assert fact.count() == orders
@@ -37,13 +43,15 @@ def test_batch_curation_keeps_one_row_per_order(spark, small_dir, con, scratch):
     assert fact.select(*cols).exceptAll(zone.select(*cols)).count() == 0
 
 
-def test_daily_curation_counts_every_landing(spark, small_dir, con, scratch):
+def test_daily_curation_counts_every_landing(spark, any_dir, scratch):
+    small_dir, con = any_dir, duck(any_dir)
     fact = curation.curate_sales_daily(spark, small_dir, os.path.join(scratch, "fact"))
     expected = one(con, "SELECT sum(n) FROM (SELECT count(DISTINCT coalesce(order_id, -1)) AS n FROM raw_sales GROUP BY object_key, landed_at)")
     assert fact.count() == expected
 
 
-def test_upsert_holds_latest_values_and_reruns_change_nothing(spark, small_dir, con, scratch):
+def test_upsert_holds_latest_values_and_reruns_change_nothing(spark, any_dir, scratch):
+    small_dir, con = any_dir, duck(any_dir)
     path = os.path.join(scratch, "fact")
     first = curation.upsert_fact_by_sale(spark, small_dir, path)
     n = one(con, "SELECT count(DISTINCT sale_id) FROM raw_sales")
@@ -120,7 +128,8 @@ def test_landing_reports_on_the_tables(spark, small_dir):
     assert {r["file_id"]: r["count"] for r in parsed} == {k: v for k, v in records.items() if v > 0}
 
 
-def test_quarantine_splits_lines_by_status(spark, small_dir, con, scratch):
+def test_quarantine_splits_lines_by_status(spark, any_dir, scratch):
+    small_dir, con = any_dir, duck(any_dir)
     out = os.path.join(scratch, "validated")
     bad = quality.quarantine_bad_rows(spark, small_dir, out)
     passed = spark.read.parquet(os.path.join(out, "status=passed"))
@@ -177,7 +186,8 @@ def _python_records(body: str):
     return out
 
 
-def test_notified_landings_match_brute_force(spark, small_dir, scratch):
+def test_notified_landings_match_brute_force(spark, any_dir, scratch):
+    small_dir = any_dir
     import re
     import urllib.parse
 
