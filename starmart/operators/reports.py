@@ -36,16 +36,6 @@ def only_dated(lines: DataFrame) -> DataFrame:
     return dated(lines).where(F.col("date").isNotNull())
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``cols`` where null equals null, keeping one copy of each column."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    out = left.join(r, cond, how)
-    if how in ("full", "full_outer", "outer", "right", "right_outer"):
-        out = out.withColumns({c: F.coalesce(left[c], r[f"_r_{c}"]) for c in cols})
-    return out.drop(*[f"_r_{c}" for c in cols])
-
-
 def order_summary(lines: DataFrame) -> DataFrame:
     """Per order: lines, units, value and the span of its sale dates."""
     return (
@@ -86,34 +76,40 @@ def monthly_control_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def dedup_scope_divergence(lines: DataFrame, batch_kept: DataFrame, day_kept: DataFrame) -> DataFrame:
-    """Per month: lines and revenue kept by a whole-batch versus a per-day dedup.
+def dedup_scope_divergence(lines: DataFrame) -> DataFrame:
+    """Per month: lines and revenue kept by a whole-batch versus a per-day order dedup.
 
-    Each input is aggregated to one row per month on its own and the three
-    small results are joined, so no row-level join is needed.
+    One pass, all aggregations partial on the map side: lines collapse to one
+    row per (order, date key) holding the group's lowest sale_id and its
+    amount (the per-day survivor); those rows collapse to one per order,
+    whose lowest sale_id is the whole-batch survivor. The order's day rows
+    (at most one per calendar day) are then counted per month, flagging the
+    day row that holds the batch survivor.
     """
-
-    def per_month(df: DataFrame, n: str, rev: str) -> DataFrame:
-        return (
-            dated(df)
-            .groupBy("year", "month")
-            .agg(F.count(F.lit(1)).alias(n), money_sum("total_amount").alias(rev))
+    per_day = lines.groupBy("order_id", "date_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("rev"),
+        F.min("sale_id").alias("keep_sale"),
+        F.min_by("total_amount", "sale_id").alias("keep_total"),
+    )
+    per_order = per_day.groupBy("order_id").agg(
+        F.min("keep_sale").alias("batch_sale"),
+        F.collect_list(F.struct("date_id", "n", "rev", "keep_sale", "keep_total")).alias("days"),
+    )
+    days = per_order.select("batch_sale", F.explode("days").alias("d")).select(
+        "d.*", (F.col("d.keep_sale") == F.col("batch_sale")).alias("is_batch")
+    )
+    d = date_from_key("date_id")
+    return (
+        days.groupBy(F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month"))
+        .agg(
+            F.sum("n").cast("bigint").alias("lines"),
+            F.count(F.lit(1)).alias("kept_by_day"),
+            F.sum(F.col("is_batch").cast("int")).cast("bigint").alias("kept_by_batch"),
+            money_sum("rev").alias("revenue_lines"),
+            money_sum("keep_total").alias("revenue_by_day"),
+            money_sum(F.when(F.col("is_batch"), F.col("keep_total"))).alias("revenue_by_batch"),
         )
-
-    all_m = per_month(lines, "lines", "revenue_lines")
-    day_m = per_month(day_kept, "kept_by_day", "revenue_by_day")
-    batch_m = per_month(batch_kept, "kept_by_batch", "revenue_by_batch")
-    out = _eq_null_safe(_eq_null_safe(all_m, day_m, ["year", "month"], "left"), batch_m, ["year", "month"], "left")
-    zero_money = F.lit(0).cast(SUM_MONEY)
-    return out.select(
-        "year",
-        "month",
-        "lines",
-        F.coalesce("kept_by_day", F.lit(0).cast("bigint")).alias("kept_by_day"),
-        F.coalesce("kept_by_batch", F.lit(0).cast("bigint")).alias("kept_by_batch"),
-        "revenue_lines",
-        F.coalesce("revenue_by_day", zero_money).alias("revenue_by_day"),
-        F.coalesce("revenue_by_batch", zero_money).alias("revenue_by_batch"),
     )
 
 

@@ -41,9 +41,7 @@ FROM dated GROUP BY year, month"""
 
 def dedup_scope_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: lines and revenue kept by whole-batch versus per-day order dedup."""
-    # One column set for all three branches, so they share one scan and shuffle.
-    cur = lines(spark, data_dir).select("sale_id", "order_id", "date_id", "total_amount")
-    return R.dedup_scope_divergence(cur, dedup_orders(cur, ["order_id"]), dedup_orders(cur, ["date_id", "order_id"]))
+    return R.dedup_scope_divergence(lines(spark, data_dir))
 
 
 DEDUP_SCOPE_DIVERGENCE_SQL = f"""WITH {DATED_CTE},
