@@ -106,3 +106,10 @@ def sales_for_date(source: DataFrame, date_key: str | int | None = None) -> Data
     """Every sale line of one date key; no match gives no rows."""
     key = parse_sales_key(date_key)
     return source.where(F.col("date_id") == F.lit(key)).select(*SALE_COLUMNS)
+
+
+def fact_for_day(fact: DataFrame, day: dt.date) -> DataFrame:
+    """Fact rows of one sale date, filtered on year and month too so whole
+    partitions are skipped: a filter on ``date`` alone does not prune the
+    year=/month= folders."""
+    return fact.where((F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("date") == F.lit(day)))

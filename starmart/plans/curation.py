@@ -16,7 +16,7 @@ from starmart.functions.dates import date_from_key
 from starmart.functions.keys import daily_file_key, is_sales_file, percent_decode
 from starmart.operators import landing as L
 from starmart.operators import notices as N
-from starmart.operators.curate import curate_sales, parse_sales_key, sales_for_date as select_sales, to_fact_rows
+from starmart.operators.curate import curate_sales, fact_for_day, parse_sales_key, sales_for_date as select_sales, to_fact_rows
 from starmart.operators.current import current_lines, current_lines_where, current_zone
 from starmart.operators.dedup import dedup_orders
 from starmart.schemas import FACT_COLUMNS, SALE_COLUMNS
@@ -280,4 +280,4 @@ def curated_sales_for_day(
     keys = [int((s + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range((e - s).days + 1)]
     land_daily_files(sales_source(spark, data_dir, keys), root, keys)
     fact = curate_raw_zone(spark, root, fact_path, s, e, "day", at)
-    return fact.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("date") == F.lit(d))).select(*FACT_COLUMNS)
+    return fact_for_day(fact, d).select(*FACT_COLUMNS)
