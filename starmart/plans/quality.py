@@ -12,6 +12,7 @@ from starmart.operators.curate import stamp_processed as stamp
 from starmart.plans.common import DATED_CTE, customers, lines, products, stores
 from starmart.schemas import SALE_COLUMNS, SOURCE_DIMENSIONS
 from starmart.session import work_path
+from starmart.sinks import fs
 from starmart.sources import tables
 
 
@@ -54,7 +55,11 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_root: str | None
     )
     status = F.when(F.size("reasons") > 0, "quarantined").otherwise("passed")
     checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_root)
-    return spark.read.parquet(f"{out_root}/status=quarantined").select("sale_id", "reasons")
+    bad = f"{out_root}/status=quarantined"
+    schema = "sale_id bigint, reasons array<string>"
+    if not fs.exists(spark, bad):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(bad).select("sale_id", "reasons")
 
 
 QUARANTINE_BAD_ROWS_SQL = f"""WITH {DATED_CTE},
