@@ -89,6 +89,7 @@ CATALOG = {
     "landing_delay": monitoring.landing_delay,
     "late_arrival_profile": monitoring.late_arrival_profile,
     "curate_notified_landings": curation.curate_notified_landings,
+    "customer_cohort_retention": reports.customer_cohort_retention,
 }
 
 

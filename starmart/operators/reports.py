@@ -538,3 +538,33 @@ def approx_top_products(lines: DataFrame, n: int = 20) -> DataFrame:
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.col("_n").desc(), F.col("product_id").asc_nulls_last()).limit(n)
     return top.select("product_id", F.col("_n").cast("double").alias("estimated_lines"))
+
+
+def customer_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, and how many buy again in each later month.
+
+    Lines shrink to one row per (customer, month) first; a customer's first
+    month comes from a window over those rows (at most one per calendar
+    month, so a hot customer stays small). months_after is 0 for the cohort
+    month itself; retention is the share of the cohort active that month.
+    """
+    months = (
+        only_dated(lines)
+        .where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "year", "month")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_ym", F.col("year") * 12 + F.col("month") - 1)
+    )
+    first = F.min("_ym").over(Window.partitionBy("customer_id"))
+    flagged = months.withColumn("_first", first)
+    per = flagged.groupBy(
+        (F.floor(F.col("_first") / 12)).cast("int").alias("cohort_year"),
+        (F.pmod(F.col("_first"), F.lit(12)) + 1).cast("int").alias("cohort_month"),
+        (F.col("_ym") - F.col("_first")).cast("int").alias("months_after"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_year", "cohort_month")
+    )
+    return per.withColumn("cohort_size", size).withColumn(
+        "retention", F.col("customers").cast("double") / F.col("cohort_size").cast("double")
+    )

@@ -446,3 +446,25 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_TOP_PRODUCTS_SQL = f"""WITH {DATED_CTE}
 SELECT product_id, CAST(count(*) AS DOUBLE) AS estimated_lines FROM cur GROUP BY product_id
 ORDER BY count(*) DESC, product_id ASC NULLS LAST LIMIT 20"""
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and how many of each buy again in later months."""
+    return R.customer_cohort_retention(lines(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {DATED_CTE},
+m AS (
+  SELECT DISTINCT customer_id, year * 12 + month - 1 AS ym FROM dated
+  WHERE d IS NOT NULL AND customer_id IS NOT NULL
+),
+f AS (SELECT *, min(ym) OVER (PARTITION BY customer_id) AS first FROM m),
+g AS (
+  SELECT CAST(floor(first / 12) AS INTEGER) AS cohort_year, CAST(first % 12 + 1 AS INTEGER) AS cohort_month,
+         CAST(ym - first AS INTEGER) AS months_after, count(*) AS customers
+  FROM f GROUP BY 1, 2, 3
+)
+SELECT *, max(CASE WHEN months_after = 0 THEN customers END) OVER (PARTITION BY cohort_year, cohort_month) AS cohort_size,
+       CAST(customers AS DOUBLE) / CAST(max(CASE WHEN months_after = 0 THEN customers END)
+                                          OVER (PARTITION BY cohort_year, cohort_month) AS DOUBLE) AS retention
+FROM g"""
