@@ -135,3 +135,28 @@ def test_raw_zone_reads_bare_wrapped_and_empty_files(spark, scratch):
     assert total(everything) == Decimal("3215.27")
     plan = january._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_read_raw_file_reads_one_file_of_either_shape(spark, scratch):
+    from starmart.sources.raw_zone import read_raw_file
+
+    recs = _records(LINES)
+    bare = os.path.join(scratch, "bare.json")
+    wrapped = os.path.join(scratch, "wrapped.json")
+    _write(bare, json.dumps(recs[:2]))
+    _write(wrapped, json.dumps({"array": recs[2:]}))
+    assert kept(read_raw_file(spark, bare)) == [1, 2]
+    assert kept(read_raw_file(spark, wrapped)) == [3, 4, 5]
+
+
+def test_dedup_without_order_keeps_one_row_per_key(spark):
+    out = dedup_orders(raw_rows(spark), ["order_id"], order_by=())
+    assert out.count() == 3
+    assert sorted(r["order_id"] for r in out.collect()) == [100, 101, 102]
+
+
+def test_empty_date_range_gives_no_days(spark):
+    from starmart.operators.calendar import date_spine
+
+    assert date_spine(spark, "2025-01-02", "2025-01-01").count() == 0
+    assert date_spine(spark, "2024-02-28", "2024-03-01").count() == 3

@@ -217,3 +217,14 @@ def test_notified_landings_match_brute_force(spark, any_dir, scratch):
     got = [r["sale_id"] for r in curation.curate_notified_landings(spark, small_dir, os.path.join(scratch, "fact")).collect()]
     key = lambda x: (x is None, x or 0)
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def test_passing_rows_are_the_complement_of_the_quarantine(spark, small_dir):
+    from starmart.operators import quality as Q
+    from starmart.plans.common import customers, lines, products, stores
+
+    args = (lines(spark, small_dir), products(spark, small_dir), stores(spark, small_dir), customers(spark, small_dir))
+    bad = Q.quarantine_bad_rows(*args)
+    good = Q.passing_rows(*args)
+    assert bad.count() + good.count() == args[0].count()
+    assert good.join(bad, "sale_id").count() == 0
