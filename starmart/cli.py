@@ -90,6 +90,7 @@ CATALOG = {
     "late_arrival_profile": monitoring.late_arrival_profile,
     "curate_notified_landings": curation.curate_notified_landings,
     "customer_cohort_retention": reports.customer_cohort_retention,
+    "store_daily_anomalies": reports.store_daily_anomalies,
 }
 
 

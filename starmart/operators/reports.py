@@ -568,3 +568,36 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     return per.withColumn("cohort_size", size).withColumn(
         "retention", F.col("customers").cast("double") / F.col("cohort_size").cast("double")
     )
+
+
+def store_daily_anomalies(lines: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Store days whose revenue departs from the store's own recent pattern.
+
+    The baseline of a store day is the mean revenue of the same store on the
+    four preceding same weekdays (7, 14, 21 and 28 days before), a day
+    without lines counting 0. Only days with a full four-week history (the
+    store's first line at least 28 days earlier) and a baseline above zero
+    are judged; a day is 'high' above ``high`` times its baseline and 'low'
+    below ``low`` times it. Windows run over store-day totals, one row per
+    store and calendar day, so even the busiest store is a small group.
+    """
+    per_day = store_daily_revenue(lines).select("store_id", "date", "revenue")
+    day_no = F.unix_date("date")
+    same_weekday = (
+        Window.partitionBy("store_id", F.pmod(day_no, F.lit(7))).orderBy(day_no).rangeBetween(-28, -7)
+    )
+    first_day = F.min(day_no).over(Window.partitionBy("store_id"))
+    scored = per_day.select(
+        "store_id",
+        "date",
+        "revenue",
+        F.round(F.coalesce(F.sum("revenue").over(same_weekday), F.lit(0)) * F.lit(0.25).cast("decimal(3,2)"), 2)
+        .cast("decimal(38,2)")
+        .alias("baseline"),
+        (day_no - first_day >= 28).alias("_history"),
+    ).where(F.col("_history") & (F.col("baseline") > 0))
+    ratio = F.col("revenue").cast("double") / F.col("baseline").cast("double")
+    flagged = scored.withColumn("ratio", ratio).withColumn(
+        "direction", F.when(F.col("ratio") > high, "high").when(F.col("ratio") < low, "low")
+    )
+    return flagged.where(F.col("direction").isNotNull()).select("store_id", "date", "revenue", "baseline", "ratio", "direction")

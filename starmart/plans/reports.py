@@ -468,3 +468,29 @@ SELECT *, max(CASE WHEN months_after = 0 THEN customers END) OVER (PARTITION BY
        CAST(customers AS DOUBLE) / CAST(max(CASE WHEN months_after = 0 THEN customers END)
                                           OVER (PARTITION BY cohort_year, cohort_month) AS DOUBLE) AS retention
 FROM g"""
+
+
+def store_daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store days far above or below the store's four-week same-weekday baseline."""
+    return R.store_daily_anomalies(lines(spark, data_dir))
+
+
+STORE_DAILY_ANOMALIES_SQL = f"""WITH {DATED_CTE},
+s AS (
+  SELECT store_id, d AS date, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue
+  FROM dated WHERE d IS NOT NULL GROUP BY store_id, d
+),
+b AS (
+  SELECT s.store_id, s.date, s.revenue,
+         CAST(round(coalesce((SELECT sum(p.revenue) FROM s p
+                              WHERE p.store_id IS NOT DISTINCT FROM s.store_id
+                                AND p.date IN (s.date - 7, s.date - 14, s.date - 21, s.date - 28)), 0) * 0.25, 2)
+              AS DECIMAL(38,2)) AS baseline,
+         s.date - min(s.date) OVER (PARTITION BY s.store_id) >= 28 AS history
+  FROM s
+)
+SELECT store_id, date, revenue, baseline, CAST(revenue AS DOUBLE) / CAST(baseline AS DOUBLE) AS ratio,
+       CASE WHEN CAST(revenue AS DOUBLE) / CAST(baseline AS DOUBLE) > 2.0 THEN 'high' ELSE 'low' END AS direction
+FROM b
+WHERE history AND baseline > 0
+  AND (CAST(revenue AS DOUBLE) / CAST(baseline AS DOUBLE) > 2.0 OR CAST(revenue AS DOUBLE) / CAST(baseline AS DOUBLE) < 0.5)"""
