@@ -91,6 +91,7 @@ CATALOG = {
     "curate_notified_landings": curation.curate_notified_landings,
     "customer_cohort_retention": reports.customer_cohort_retention,
     "store_daily_anomalies": reports.store_daily_anomalies,
+    "fact_file_stats": monitoring.fact_file_stats,
 }
 
 

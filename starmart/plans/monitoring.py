@@ -9,7 +9,7 @@ from starmart.operators import quality as Q
 from starmart.operators.curate import to_fact_rows
 from starmart.plans.common import DATED_CTE, lines
 from starmart.session import work_path
-from starmart.sinks.fact import read_fact, upsert_by_sale
+from starmart.sinks.fact import partition_file_stats, read_fact, upsert_by_sale
 from starmart.sources import tables
 
 
@@ -73,3 +73,13 @@ g AS (
   FROM f WHERE sale_date IS NOT NULL AND file_day IS NOT NULL AND sale_date < file_day GROUP BY 1, 2, 3
 )
 SELECT *, CAST(lines AS DOUBLE) / CAST(sum(lines) OVER (PARTITION BY year, month) AS DOUBLE) AS share FROM g"""
+
+
+def fact_file_stats(spark: SparkSession, data_dir: str, fact_path: str | None = None) -> DataFrame:
+    """Load the fact keyed by sale_id, then report files, rows and bytes per month partition.
+
+    Months with many small files are the ones ``compact_partitions`` rewrites.
+    """
+    fact_path = fact_path or work_path(spark, "fact")
+    upsert_by_sale(to_fact_rows(lines(spark, data_dir)), fact_path)
+    return partition_file_stats(spark, fact_path)

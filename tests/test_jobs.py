@@ -228,3 +228,11 @@ def test_passing_rows_are_the_complement_of_the_quarantine(spark, small_dir):
     good = Q.passing_rows(*args)
     assert bad.count() + good.count() == args[0].count()
     assert good.join(bad, "sale_id").count() == 0
+
+
+def test_fact_file_stats_cover_every_line(spark, small_dir, con, scratch):
+    from starmart.plans import monitoring
+
+    stats = monitoring.fact_file_stats(spark, small_dir, os.path.join(scratch, "fact"))
+    assert stats.agg(F.sum("rows")).first()[0] == one(con, "SELECT count(DISTINCT sale_id) FROM raw_sales")
+    assert stats.where("files < 1 or bytes <= 0").count() == 0
