@@ -38,6 +38,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created itself in this run."""
     p, fs = _fs(spark, path)
