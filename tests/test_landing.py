@@ -68,6 +68,7 @@ def test_unwrap_lifts_only_wrapped_files(spark):
 
 
 def _raw(spark, rows):
+    """Made-up landed lines for the test: (sale_id, object_key, landed_at, total)."""
     out = []
     for sale_id, key, landed, total in rows:
         out.append((sale_id, sale_id, 20250101, 1, 1, 1, 1, Decimal("1.00"), Decimal("0.00"),

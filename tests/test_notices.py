@@ -16,6 +16,7 @@ def ev(name, key, t, size=10):
 
 
 def notices(spark):
+    # Made-up notices for the test: a redelivery, a removal, a probe object and an empty notice.
     rows = [
         (1, T1, [ev("ObjectCreated:Put", K1, T1), ev("ObjectCreated:Put", "dimensions/dim_store.json", T1)]),
         (1, T1, [ev("ObjectCreated:Put", K1, T1), ev("ObjectCreated:Put", "dimensions/dim_store.json", T1)]),
