@@ -236,3 +236,17 @@ def test_fact_file_stats_cover_every_line(spark, small_dir, con, scratch):
     stats = monitoring.fact_file_stats(spark, small_dir, os.path.join(scratch, "fact"))
     assert stats.agg(F.sum("rows")).first()[0] == one(con, "SELECT count(DISTINCT sale_id) FROM raw_sales")
     assert stats.where("files < 1 or bytes <= 0").count() == 0
+
+
+@pytest.mark.parametrize("run_date,key", [("2026-11-28", 20251128), ("2026-03-01", 20250301)])
+def test_daily_ingest_cycle_keeps_one_line_per_order(spark, small_dir, con, scratch, run_date, key):
+    from starmart.plans import streams
+
+    fact = streams.daily_ingest_cycle(spark, small_dir, run_date, os.path.join(scratch, "raw"))
+    expected = one(con, f"SELECT count(DISTINCT coalesce(order_id, -1)) FROM {CURRENT} WHERE date_id = {key}")
+    assert fact.count() == expected
+    ids = [r["sale_id"] for r in fact.select("sale_id").collect()]
+    assert len(ids) == len(set(ids))
+    lowest = one(con, f"""SELECT count(*) FROM (SELECT coalesce(order_id, -1) AS o, min(sale_id) AS s FROM {CURRENT}
+                          WHERE date_id = {key} GROUP BY 1)""")
+    assert lowest == len(ids)
