@@ -247,6 +247,6 @@ def test_daily_ingest_cycle_keeps_one_line_per_order(spark, small_dir, con, scra
     assert fact.count() == expected
     ids = [r["sale_id"] for r in fact.select("sale_id").collect()]
     assert len(ids) == len(set(ids))
-    lowest = one(con, f"""SELECT count(*) FROM (SELECT coalesce(order_id, -1) AS o, min(sale_id) AS s FROM {CURRENT}
-                          WHERE date_id = {key} GROUP BY 1)""")
-    assert lowest == len(ids)
+    lowest = con.execute(f"""SELECT min(sale_id) FROM {CURRENT} WHERE date_id = {key}
+                             GROUP BY coalesce(order_id, -1)""").fetchall()
+    assert sorted(ids) == sorted(r[0] for r in lowest)
