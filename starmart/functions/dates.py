@@ -68,10 +68,3 @@ def file_day(object_key: Column | str) -> Column:
     m = F.regexp_extract(k, _FILE_DAY_PATTERN, 2)
     d = F.regexp_extract(k, _FILE_DAY_PATTERN, 3)
     return F.when(y != "", F.try_to_date(F.concat(y, m, d), "yyyyMMdd"))
-
-
-def with_parsed_date(df, key: str = "date_id", date_col: str = "date"):
-    """Add the parsed date and its ``year`` and ``month`` (null with the date)."""
-    return df.withColumn(date_col, date_from_key(key)).withColumns(
-        {"year": F.year(date_col).cast("int"), "month": F.month(date_col).cast("int")}
-    )

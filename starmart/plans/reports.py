@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import reports as R
-from starmart.operators.current import current_lines
 from starmart.operators.dedup import dedup_orders
 from starmart.plans.common import DATED_CTE, customers, lines, products, stores
 from starmart.sources import tables
@@ -423,11 +422,6 @@ SELECT sale_id, order_id, date_id, product_id, customer_id, store_id, quantity,
 FROM (SELECT *, row_number() OVER (PARTITION BY date_id, order_id ORDER BY sale_id) AS k FROM cur) WHERE k = 1"""
 
 
-def current_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sale_id, its row from the latest landing."""
-    return current_lines(tables.raw_sales(spark, data_dir))
-
-
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buying customers per month, within 5%."""
     return R.approx_distinct_customers_by_month(lines(spark, data_dir))
