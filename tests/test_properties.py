@@ -67,3 +67,28 @@ def test_net_amount_is_exact_decimal_rounding(spark, rows):
     )
     got = {r["i"]: r["t"] for r in df.select("i", net_amount().alias("t")).collect()}
     assert got == {i: python_net(q, p, d) for i, (q, p, d) in enumerate(rows)}
+
+
+LINES = st.lists(
+    st.tuples(st.one_of(st.integers(min_value=1, max_value=8), st.none()), st.integers(min_value=20250101, max_value=20250103)),
+    min_size=1,
+    max_size=200,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(LINES, st.integers(min_value=1, max_value=9))
+def test_order_dedup_is_brute_force_any_partitioning_and_idempotent(spark, lines, parts):
+    from starmart.operators.dedup import dedup_orders
+
+    rows = [(i + 1, order, day) for i, (order, day) in enumerate(lines)]
+    df = spark.createDataFrame(rows, "sale_id long, order_id long, date_id int").repartition(parts)
+    for keys in (["order_id"], ["date_id", "order_id"]):
+        expected = {}
+        for sid, order, day in rows:
+            k = tuple(order if c == "order_id" else day for c in keys)
+            expected[k] = min(expected.get(k, sid), sid)
+        once = dedup_orders(df, keys)
+        got = sorted(r["sale_id"] for r in once.collect())
+        assert got == sorted(expected.values())
+        assert sorted(r["sale_id"] for r in dedup_orders(once.repartition(3), keys).collect()) == got
