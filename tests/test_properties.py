@@ -92,3 +92,28 @@ def test_order_dedup_is_brute_force_any_partitioning_and_idempotent(spark, lines
         got = sorted(r["sale_id"] for r in once.collect())
         assert got == sorted(expected.values())
         assert sorted(r["sale_id"] for r in dedup_orders(once.repartition(3), keys).collect()) == got
+
+
+VERSIONS = st.lists(
+    st.tuples(st.integers(min_value=1, max_value=30), st.integers(min_value=0, max_value=5), st.integers(min_value=0, max_value=99)),
+    min_size=1,
+    max_size=200,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(VERSIONS, st.integers(min_value=1, max_value=9))
+def test_current_lines_keep_each_lines_latest_landing(spark, versions, parts):
+    from starmart.operators.current import current_lines, first_lines
+
+    # Equal (sale_id, landed_at) rows must be copies, so the value is derived from both.
+    rows = [(sid, dt.datetime(2025, 1, 1) + dt.timedelta(days=d), sid * 1000 + d) for sid, d, _ in versions]
+    df = spark.createDataFrame(rows, "sale_id long, landed_at timestamp, v long").repartition(parts)
+    latest, first = {}, {}
+    for sid, ts, v in rows:
+        if sid not in latest or ts > latest[sid][0]:
+            latest[sid] = (ts, v)
+        if sid not in first or ts < first[sid][0]:
+            first[sid] = (ts, v)
+    assert sorted((r["sale_id"], r["v"]) for r in current_lines(df).collect()) == sorted((s, x[1]) for s, x in latest.items())
+    assert sorted((r["sale_id"], r["v"]) for r in first_lines(df).collect()) == sorted((s, x[1]) for s, x in first.items())
