@@ -117,3 +117,18 @@ def test_current_lines_keep_each_lines_latest_landing(spark, versions, parts):
             first[sid] = (ts, v)
     assert sorted((r["sale_id"], r["v"]) for r in current_lines(df).collect()) == sorted((s, x[1]) for s, x in latest.items())
     assert sorted((r["sale_id"], r["v"]) for r in first_lines(df).collect()) == sorted((s, x[1]) for s, x in first.items())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30), min_size=1, max_size=100))
+def test_key_decoding_matches_python(spark, texts):
+    import urllib.parse
+
+    from starmart.functions.keys import percent_decode
+
+    # Keys encoded the way object stores encode them: spaces as '+', '+' as %2B.
+    keys = [urllib.parse.quote_plus(t, safe="/") for t in texts]
+    df = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, k string")
+    got = {r["i"]: (r["a"], r["b"]) for r in df.select("i", percent_decode("k").alias("a"), percent_decode("k", plus_is_space=True).alias("b")).collect()}
+    for i, k in enumerate(keys):
+        assert got[i] == (urllib.parse.unquote(k), urllib.parse.unquote_plus(k))
