@@ -7,12 +7,20 @@ digests in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm import near_dedup, substring_dedup
+from starmart.llm import exact_dedup, language, mixing, near_dedup, packing, substring_dedup, token_files
+from starmart.session import work_path
 from starmart.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that an earlier document has."""
     cleaned = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -22,3 +30,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with weighted sources takes from each document."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with an equal text."""
+    documents = read_table(spark, data_dir, "documents")
+    digest = F.sha2(exact_dedup.normalised(F.col("text")), 256)
+    return exact_dedup.exact_duplicates(documents.withColumn("text_sha256", digest), carry=["text_sha256"])
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as token files and describes what is read back."""
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    found = language.identify_languages(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
