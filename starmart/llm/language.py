@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from starmart.llm.tables import pieces, utf8
@@ -183,5 +184,5 @@ def identify_languages(documents: DataFrame) -> DataFrame:
             kept = batch.drop_columns(["_bytes"])
             yield pa.record_batch([*kept.columns, pa.array(lang), pa.array(score), pa.array(rate)], [*kept.schema.names, *names[1:]])
 
-    schema = rows.schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return texts.mapInArrow(work, schema)
+    new = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
+    return texts.mapInArrow(work, StructType([*rows.schema.fields, *new.fields]))

@@ -15,6 +15,8 @@ MOST_COPIES = 3
 # strip in as many slots, so that one source can be numbered by many tasks.
 STRIPS_PER_DOUBLING = 16
 SLOTS = 256
+# Random starts that are tried for each source.
+STARTS = 16
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -84,9 +86,20 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     )
     within = Window.partitionBy(*place).orderBy("size", F.xxhash64("doc_id", F.lit(seed)), "doc_id")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    start = F.pmod(F.xxhash64("name", "unnamed", F.lit(seed)), F.lit(1_000_003)) / 1_000_003
-    return (
+    ranked = stored(
         sized.withColumn("row", F.row_number().over(within)).join(stored(starts, "starts"), place)
-        .withColumn("copies", systematic_copies(expected, F.col("ahead") + F.col("row") - 1, start))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "name", "unnamed", "size", "source_size", "target", expected.alias("expected"),
+                (F.col("ahead") + F.col("row") - 1).alias("before")),
+        "ranked",
+    )
+    offset = lambda i: F.pmod(F.xxhash64("name", "unnamed", F.lit(seed), F.lit(i)), F.lit(1_000_003)) / 1_000_003
+    copies = lambda start: systematic_copies(F.col("expected"), F.col("before"), start)
+    # Of several random starts, the one whose words come nearest to the target.
+    tries = ranked.groupBy("name", "unnamed", "target").agg(*(F.sum(copies(offset(i)) * F.col("size")).alias(f"taken_{i}") for i in range(STARTS)))
+    misses = F.array(*(F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")).alias("miss"), offset(i).alias("start")) for i in range(STARTS)))
+    chosen = tries.select("name", "unnamed", F.array_min(misses)["start"].alias("start"))
+    return (
+        ranked.join(stored(chosen, "starts"), ["name", "unnamed"]).withColumn("copies", copies(F.col("start")))
+        .select("doc_id", F.when(~F.col("unnamed"), F.col("name")).alias("source"), "size", "source_size", "target",
+                "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )

@@ -11,7 +11,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starmart.llm import exact_dedup, language, mixing, near_dedup, packing, substring_dedup, token_files
+from starmart.llm import (
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    nearest,
+    packing,
+    personal_data,
+    substring_dedup,
+    token_files,
+)
 from starmart.session import work_path
 from starmart.sources.tables import read_table
 
@@ -62,3 +73,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     found = language.identify_languages(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, a digest and a list of the personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)),
+        F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256"),
+        personal_data.written(F.array_sort(F.concat("base", "added"))).alias("spans"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without lines that repeat an earlier line, exactly or nearly."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines_removed", F.sha2("text", 256).alias("text_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
