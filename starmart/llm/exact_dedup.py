@@ -13,11 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from starmart.llm.slots import repeated_slots, with_slots
 from starmart.llm.tables import stored
 
 HEAD_BYTES = 256
-# Bits of a bitmap, in rows of 32,768: 4 MB to broadcast.
-BITMAP_BITS = 1 << 25
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -30,30 +29,6 @@ def normalised(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
-def _slot(*key: Column) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(BITMAP_BITS)) + 1
-
-
-def repeated_slots(rows: DataFrame, *key: Column) -> DataFrame:
-    """(bucket, bits): which slots more than one row falls into."""
-    return (
-        rows.select(_slot(*key).alias("slot")).groupBy("slot").count().where("count > 1")
-        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    )
-
-
-def with_repeated(rows: DataFrame, slots: DataFrame, name: str, *key: Column) -> DataFrame:
-    """``rows`` with a boolean column telling whether their key's slot is in ``slots``."""
-    position = F.bitmap_bit_position(_slot(*key))
-    byte = F.conv(F.hex(F.substring(F.col("bits"), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-    return (
-        rows.withColumn("bucket", F.bitmap_bucket_number(_slot(*key)))
-        .join(F.broadcast(slots), "bucket", "left").withColumn(name, found).drop("bucket", "bits")
-    )
-
-
 def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Of equal texts, which row stays.
 
@@ -71,9 +46,9 @@ def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFra
     size, head = F.octet_length("text"), F.substring(F.col("text").cast("binary"), 1, HEAD_BYTES)
 
     lengths = stored(repeated_slots(rows, size), "lengths")
-    sized = with_repeated(rows, lengths, "same_length", size)
+    sized = with_slots(rows, lengths, "same_length", size)
     heads = stored(repeated_slots(sized.where("same_length"), size, head), "beginnings")
-    headed = with_repeated(sized, heads, "same_head", size, head)
+    headed = with_slots(sized, heads, "same_head", size, head)
     content = F.when(F.col("same_length") & F.col("same_head"), F.unhex(F.sha2("text", 256)))
     hashed = stored(headed.select("doc_id", content.alias("content"), *carry), "contents")
 

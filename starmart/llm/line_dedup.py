@@ -22,10 +22,11 @@ from starmart.llm.words import mix
 
 SHINGLE_BYTES = 5
 SIMILAR_PERCENT = 85
-# Two lines of similarity s share one of 12 bands of 4 with 1-(1-s**4)**12:
-# 0.9999 at the threshold.
+# Two lines of similarity s share one of 12 bands of 6 with 1-(1-s**6)**12:
+# 0.997 at the threshold, 0.9999 from 0.9 on. Shorter bands would also bring
+# together lines that have only their language in common.
 BANDS = 12
-BAND_ROWS = 4
+BAND_ROWS = 6
 # Slots of the bitmap that tells which lines need an exact comparison.
 SLOT_BITS = 24
 

@@ -11,6 +11,7 @@ from xxhash import xxh3_128_digest
 
 from starmart.llm import minhash
 from starmart.llm.components import connected_components
+from starmart.llm.slots import slots_of, with_slots
 from starmart.llm.tables import pieces, stored, utf8
 from starmart.llm.words import shingle_set
 
@@ -151,8 +152,10 @@ def link_sets(classes: DataFrame, texts: DataFrame, shingles: Shingles, percent:
     members = stored(bands.join(stored(first, "buckets"), ["band", "key"]).where("id <> leader"), "members")
     pairs = stored(members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(element_sets(texts.join(wanted, "id", "left_semi"), shingles), "sets")
+    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
+    # The bitmap keeps texts that nothing shares a band with out of the shuffle.
+    some = with_slots(texts, stored(slots_of(wanted, F.col("id")), "wanted-slots"), "wanted", F.col("id")).where("wanted")
+    sets = stored(element_sets(some.select("id", "bytes").join(wanted, "id", "left_semi"), shingles), "sets")
 
     elements = sets.select("id", "elements")
     shared = F.size(F.array_intersect("elements_a", "elements_b")).cast("long")

@@ -24,7 +24,7 @@ BLOCK = 8_192
 # A chunk is closed at this many ids; a longer document is a chunk of its own.
 CHUNK_IDS = 262_144
 PLANES = 4
-LEVEL = 3
+LEVEL = 1
 
 CHUNKS = (
     "part int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>"

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Pieces remembered in each of two generations, some 200 bytes each.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 _PIECE = re.compile(r"[ \n]*[^ \n]+")
 # Pieces that may be encoded alone. Other white space than spaces and line
@@ -25,6 +27,20 @@ _SAFE = re.compile(r"[ \n]*\S+|")
 # What any other piece has, when pieces are joined with zero bytes.
 _ODD = re.compile(r"[^\S \n]|[ \n](?:\0|\Z)")
 
+# Pieces of one Latin word and punctuation. Their parts are encoded apart by
+# both tokenizers, and a word needs none of the rules that find words.
+_LATIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+
+
+class _Spelling(dict):
+    """How byte-level vocabularies spell a character, by code point."""
+
+    _bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelt = self._bytes.pre_tokenize_str(chr(code))[0][0]
+        return spelt
+
 
 class TextEncoder:
     """Ids of whole texts as little-endian 32-bit integers, without special tokens.
@@ -44,11 +60,15 @@ class TextEncoder:
         for token, i in vocabulary.items():
             self._bytes[i] = len(token.removesuffix(mark))
         self._drops_spaces = bool(mark)
+        self._model = self._tokenizer.model
+        self._spelling = _Spelling()
+        self._parts: dict[str, bytes] = {}
         self._recent: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The batch form leaves out the tokens' places in the text, which nobody reads here.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, pieces: set[str]) -> None:
         """Makes the ids of all pieces known; None for a piece that can't stand alone."""
@@ -62,6 +82,7 @@ class TextEncoder:
         if _ODD.search("\0".join(new)):
             recent.update((p, None) for p in new if not _SAFE.fullmatch(p))
             new = [p for p in new if p not in recent]
+        new = [p for p in new if not self._learn_latin(p)]
         # Pieces at the start of a text have no white space that keeps them apart.
         for piece in [p for p in new if p[:1] not in (" ", "\n")]:
             recent[piece] = self._ids(piece).tobytes()
@@ -69,16 +90,41 @@ class TextEncoder:
         for i in range(0, len(new), 2_000):
             self._encode_joined(new[i : i + 2_000])
 
+    def _learn_latin(self, piece: str) -> bool:
+        """Encodes a piece of one Latin word and punctuation; False if it isn't one."""
+        match = _LATIN.fullmatch(piece)
+        if not match:
+            return False
+        gap, word, marks = match.groups()
+        if self._drops_spaces:
+            gap, word = "", word.lower()
+            if not _LATIN.fullmatch(word):  # a letter that lower-casing takes apart
+                return False
+        key = word if gap == "\n" else gap + word
+        ids = self._recent.get(key)
+        if ids is None:
+            found = [t.id for t in self._model.tokenize(key.translate(self._spelling))]
+            ids = self._recent[key] = struct.pack(f"<{len(found)}I", *found)
+        for part in ("\n" if gap == "\n" else "", marks):
+            if part and part not in self._parts:
+                self._parts[part] = self._ids(part).tobytes()
+        if gap == "\n":
+            ids = self._parts["\n"] + ids
+        self._recent[piece] = ids + self._parts[marks] if marks else ids
+        return True
+
     def _encode_joined(self, pieces: list[str]) -> None:
         """Encodes the pieces as one text and cuts the ids where the pieces' bytes end."""
         spelt = pieces
         if self._drops_spaces:
             spelt = self._tokenizer.normalizer.normalize_str("".join(pieces)).split(" ")[1:]
         ids = self._ids("".join(pieces))
-        ends = np.cumsum(np.fromiter((len(p.encode()) for p in spelt), np.int64, len(spelt)))
+        # The zero byte after each piece is taken off again.
+        marks = np.flatnonzero(np.frombuffer(("\0".join(spelt) + "\0").encode(), np.uint8) == 0)
+        ends = marks - np.arange(len(marks))
         reached = np.cumsum(self._bytes[ids])
         cuts = np.searchsorted(reached, ends) + 1
-        if len(spelt) != len(pieces) or len(ids) < cuts[-1] or (reached[cuts - 1] != ends).any():
+        if len(marks) != len(pieces) or len(ids) < cuts[-1] or (reached[cuts - 1] != ends).any():
             self._recent.update((p, self._ids(p).tobytes()) for p in pieces)
             return
         data, start = ids.tobytes(), 0
