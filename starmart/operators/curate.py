@@ -24,16 +24,22 @@ def unwrap_sales(df: DataFrame, column: str = "array") -> DataFrame:
     A file can hold its records bare or wrapped as ``{"array": [...]}``. When
     the column exists, rows whose wrapper is present give one row per element
     and rows without it are kept as they are, so a batch that mixes both
-    shapes loses nothing. Null and empty wrappers give no rows.
+    shapes loses nothing. Null and empty wrappers give no rows, and neither
+    does a row without any sale field, which is what a reader makes of a file
+    that was cut off.
     """
     if column not in df.columns:
         return df
     others = [c for c in df.columns if c != column and c not in SALE_COLUMNS]
-    bare = df.where(F.col(column).isNull()).drop(column)
-    lifted = df.where(F.col(column).isNotNull()).select(
-        *others, F.explode(column).alias("_rec")
-    ).select(*others, *[F.col(f"_rec.{c}").alias(c) for c in SALE_COLUMNS])
-    return bare.unionByName(lifted.select(*bare.columns))
+    # One pass over the files: a bare record counts as a wrapper of itself.
+    bare = F.array(F.struct(*SALE_COLUMNS))
+    filled = F.coalesce(*(F.when(F.col(c).isNotNull(), True) for c in SALE_COLUMNS))
+    records = F.coalesce(F.col(column), F.when(filled, bare))
+    return (
+        df.select(*others, F.explode(records).alias("_rec"))
+        .select(*others, *[F.col(f"_rec.{c}").alias(c) for c in SALE_COLUMNS])
+        .select(*[c for c in df.columns if c != column])
+    )
 
 
 def stamp_processed(df: DataFrame, at: dt.datetime | Column | None = None) -> DataFrame:

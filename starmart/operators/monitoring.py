@@ -65,7 +65,7 @@ def landing_delay(raw: DataFrame) -> DataFrame:
         F.countDistinct("landed_at").alias("landings"),
     )
     day = file_day("object_key")
-    end_of_day = F.unix_micros(F.to_timestamp(F.date_add(day, 1)))
+    end_of_day = F.unix_date(F.date_add(day, 1)).cast("long") * 86_400_000_000
     micros = (F.unix_micros("first_landed_at") - end_of_day).cast("decimal(20,0)")
     delay = F.round(micros / F.lit(3_600_000_000).cast("decimal(20,0)"), 3).cast("decimal(12,3)")
     return per_key.where(day.isNotNull()).select(

@@ -27,26 +27,17 @@ from starmart.sources import tables
 from starmart.sources.raw_zone import read_raw_zone
 
 
-# Up to this many requested days, lines are found through their sale_ids
-# instead of ranking the whole table (see sales_source).
-FEW_DAYS = 31
-
-
 def sales_source(spark: SparkSession, data_dir: str, date_keys: list[int] | None = None) -> DataFrame:
     """What the sales service serves: per sale_id, its row from the latest landing.
 
-    With ``date_keys`` only the lines dated on those keys. For a few days
-    (a daily ingest, a month) the sale_ids with a version on those days are
-    found first through a pushed-down filter and only their versions are
-    ranked; for longer ranges ranking the whole table once is cheaper.
+    With ``date_keys`` only the lines dated on those keys: the sale_ids with a
+    version on those days are found first through a pushed-down filter, and
+    only their versions are ranked.
     """
     raw = tables.raw_sales(spark, data_dir)
     if date_keys is None:
         return current_lines(raw).select(*SALE_COLUMNS)
-    on_days = F.col("date_id").isin([int(k) for k in date_keys])
-    if len(set(date_keys)) <= FEW_DAYS:
-        return current_lines_where(raw, on_days).select(*SALE_COLUMNS)
-    return current_lines(raw).where(on_days).select(*SALE_COLUMNS)
+    return current_lines_where(raw, F.col("date_id").isin([int(k) for k in date_keys])).select(*SALE_COLUMNS)
 
 
 def curate_sales_batch(
@@ -241,15 +232,20 @@ def curate_notified_landings(
     no lines.
     """
     fact_path = fact_path or work_path(spark, "fact")
-    notices = tables.arrival_notices(spark, data_dir)
+    curate_announced(tables.landed_files(spark, data_dir), tables.arrival_notices(spark, data_dir), fact_path, "append", at)
+    return read_fact(spark, fact_path)
+
+
+def curate_announced(
+    files: DataFrame, notices: DataFrame, fact_path: str, mode: str, at: dt.datetime | None = None
+) -> None:
+    """Curate the landed files that ``notices`` announce; ``mode`` as in ``write_fact``."""
     announced = N.notice_events(notices).where(F.col("event_name").startswith("ObjectCreated")).select(
         percent_decode("raw_key", plus_is_space=True).alias("object_key"), F.col("event_time").alias("landed_at")
     ).where(is_sales_file("object_key")).distinct()
-    files = tables.landed_files(spark, data_dir).join(announced, ["object_key", "landed_at"], "left_semi")
-    rows, _ = L.parse_landed_files(files)
+    rows, _ = L.parse_landed_files(files.join(announced, ["object_key", "landed_at"], "left_semi"))
     kept = dedup_orders(rows, ["file_id", "order_id"])
-    write_fact(to_fact_rows(kept, at), fact_path, "append")
-    return read_fact(spark, fact_path)
+    write_fact(to_fact_rows(kept, at), fact_path, mode)
 
 
 def quarter_bounds(day: dt.date) -> tuple[dt.date, dt.date]:

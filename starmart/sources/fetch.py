@@ -4,13 +4,14 @@ The service answers one request per date with a JSON array of that date's
 sale records. ``SalesServiceSource`` is a Python data source: the dates of
 the range are spread over input partitions, so executors fetch them in
 parallel (``partitions`` bounds the concurrency the service sees), each
-request with a timeout and a status check. Python only moves bytes: the
-payload is parsed JVM-side with ``from_json`` and the declared schema.
+request with a timeout and a check that the answer is an array. The payload is
+parsed JVM-side with ``from_json`` and the declared schema.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,11 @@ class SalesServiceReader(DataSourceReader):
     def read(self, partition):
         for iso in partition.dates:
             day = dt.date.fromisoformat(iso)
-            body = fetch_text(request_url(self.url, day), self.timeout)
+            url = request_url(self.url, day)
+            body = fetch_text(url, self.timeout)
+            # An error page or a cut-off answer must not pass for a day without sales.
+            if not isinstance(json.loads(body), list):
+                raise ValueError(f"{url} did not answer with a JSON array")
             yield (int(day.strftime("%Y%m%d")), body)
 
 

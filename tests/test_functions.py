@@ -63,7 +63,7 @@ def test_percent_decode_keeps_plus_unless_asked(spark):
     spaced = [r[0] for r in df.select(percent_decode("k", plus_is_space=True)).collect()]
     assert kept[:2] == ["year=2025/a+b+c d.json", "café"]
     assert spaced[:2] == ["year=2025/a b+c d.json", "café"]
-    assert kept[2] is None
+    assert kept[2] == "bad%ZZ"  # no escape, so it stays
 
 
 def test_sales_file_keys(spark):
