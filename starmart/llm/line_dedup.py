@@ -9,6 +9,7 @@ first line in the corpus stays.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +161,7 @@ def wanted_lines(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose shingle sets are similar enough."""
 
+    @lru_cache(maxsize=2_000)  # the first line of a bucket comes up again and again
     def shingles(line: bytes) -> set[bytes]:
         line = line.ljust(SHINGLE_BYTES, b"\0")
         return {line[i : i + SHINGLE_BYTES] for i in range(len(line) - SHINGLE_BYTES + 1)}
