@@ -40,8 +40,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = stored(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    # Far fewer go than stay, and a short list of them spares the texts a shuffle.
+    gone = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
