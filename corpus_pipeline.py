@@ -41,15 +41,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
     # Far fewer go than stay, and a short list of them spares the texts a shuffle.
-    gone = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "near-duplicates")
+    gone = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "gone")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the weights of their sources ask for: not at all, once or repeated."""
-    taken = stored(mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies"), "taken")
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(taken, "doc_id").select(*docs.columns, times.alias("_copy")).drop("_copy")
+    """Documents as often as the weights of their sources ask for: not at all, once or repeated.
+
+    Rows that repeat a doc_id all get the most copies that one of them has; a
+    row without doc_id stays once.
+    """
+    copies = mixing.mix_sources(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    times = F.array_repeat(F.lit(1), F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("_copies").cast("int")))
+    mixed = docs.join(stored(copies, "copies"), "doc_id", "left")
+    return mixed.select(*docs.columns, F.explode(times).alias("_copy")).drop("_copy")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

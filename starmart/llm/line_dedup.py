@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm.components import connected_components
-from starmart.llm.tables import pieces, stored, utf8
+from starmart.llm.tables import pieces, stored, temporary_tables, utf8
 from starmart.llm.words import mix
 
 SHINGLE_BYTES = 5
@@ -243,6 +243,7 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([*columns, pa.array(removed, pa.int64())], [*names, "n_lines_removed"])
 
 
+@temporary_tables()
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every document without lines that repeat an earlier line of the corpus.
 
@@ -257,7 +258,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     to repeat the text: each loses the same lines.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), utf8(F.col("text")).alias("bytes"))
-    dropped = stored(repeated_lines(texts), "repeated-lines").groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
+    dropped = stored(repeated_lines(texts), "repeated-lines", lasting=True).groupBy("doc_id").agg(F.collect_set("line").alias("_lines"))
     rows = documents.drop("n_lines_removed")
     joined = rows.join(dropped, "doc_id", "left").select(*rows.columns, "_lines")
     return joined.mapInArrow(without_lines, StructType([*rows.schema.fields, StructField("n_lines_removed", LongType())]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.tables import stored, temporary_tables
 from starmart.llm.words import word_count
 
 # Weights of the sources in order, repeating.
@@ -51,6 +51,7 @@ def systematic_copies(expected: Column, before: Column, offset: Column) -> Colum
     return F.least(copies, F.ceil(expected)).cast("long")
 
 
+@temporary_tables()
 def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
@@ -98,8 +99,9 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     tries = ranked.groupBy("name", "unnamed", "target").agg(*(F.sum(copies(offset(i)) * F.col("size")).alias(f"taken_{i}") for i in range(STARTS)))
     misses = F.array(*(F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")).alias("miss"), offset(i).alias("start")) for i in range(STARTS)))
     chosen = tries.select("name", "unnamed", F.array_min(misses)["start"].alias("start"))
-    return (
+    mix = (
         ranked.join(stored(chosen, "starts"), ["name", "unnamed"]).withColumn("copies", copies(F.col("start")))
         .select("doc_id", F.when(~F.col("unnamed"), F.col("name")).alias("source"), "size", "source_size", "target",
                 "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
+    return stored(mix, "mix", lasting=True)

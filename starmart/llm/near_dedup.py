@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 from starmart.llm import minhash
 from starmart.llm.components import connected_components
 from starmart.llm.slots import slots_of, with_slots
-from starmart.llm.tables import pieces, stored, utf8
+from starmart.llm.tables import pieces, stored, temporary_tables, utf8
 from starmart.llm.words import shingle_set
 
 SHINGLE_WORDS = 5
@@ -193,6 +193,7 @@ def link_sets(classes: DataFrame, texts: DataFrame, shingles: Shingles, percent:
     return found if more.isEmpty() else connected_components(links.union(more))
 
 
+@temporary_tables()
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -217,9 +218,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     group = stored(
         classes.join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id")), "groups"
     )
-    return (
+    found = (
         every.join(group, "set_key", "left")
         .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                 F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+    return stored(found, "near-duplicates", lasting=True)

@@ -3,21 +3,46 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.session import work_path
+from starmart.sinks import fs
 
+_temporary: ContextVar[list | None] = ContextVar("temporary", default=None)
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Deletes the tables that ``stored`` writes inside, but for the lasting ones.
+
+    Also a decorator: what the function returns may then only read its
+    arguments and lasting tables.
+    """
+    tables: list = []
+    token = _temporary.set(tables)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, path in tables:
+            fs.delete_own(spark, path)
+
+
+def stored(df: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     It cuts the lineage: a lost executor costs the tasks it was running, not
-    the stages before.
+    the stages before. Inside ``temporary_tables`` only a ``lasting`` table
+    outlives the block.
     """
     spark = df.sparkSession
     path = work_path(spark, label)
+    if not lasting and _temporary.get() is not None:
+        _temporary.get().append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, personal_data, substring_dedup, token_files,
 )
+from starmart.llm.tables import stored, temporary_tables
 
 WORDS = [a + b for a in "ka lo mi re su ta vo ne pi du".split() for b in "n r s t l m".split()]
 
@@ -234,3 +235,23 @@ def test_pipeline_stages_keep_the_columns(spark):
         docs = spark.createDataFrame(result.collect(), docs.schema)
         assert docs.count() > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, None).count() >= docs.count()
+
+
+def test_mixing_stage_with_missing_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    rows = [(None, "no id here", "a"), (None, "nor here", "a"), (7, "twice the same", "a"), (7, "twice the same", "a"), (8, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, None).collect()
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).orderBy("copies").collect()}
+    assert sorted(r.text for r in mixed if r.doc_id is None) == ["no id here", "nor here"]
+    assert sum(r.doc_id == 7 for r in mixed) == 2 * copies[7]
+
+
+def test_only_lasting_tables_outlive_their_block(spark):
+    with temporary_tables():
+        short = stored(spark.range(3), "short")
+        long = stored(short.where("id > 0"), "long", lasting=True)
+        assert short.count() == 3
+    assert long.count() == 2
+    assert not os.path.exists(short.inputFiles()[0].removeprefix("file://"))
