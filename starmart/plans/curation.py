@@ -79,8 +79,13 @@ def rebuild_months_rows(raw: DataFrame, months: list[tuple[int, int]], at: dt.da
     """Fact rows of the chosen months, rebuilt from the current raw zone.
 
     Per file key, one row per order (the lowest sale_id), so reruns repeat.
+    Files that never held a line of those months are left out before the
+    deduplication.
     """
-    zone = current_zone(raw)
+    dated = F.lit(False)
+    for y, m in months:
+        dated = dated | F.col("date_id").between(y * 10000 + m * 100 + 1, y * 10000 + m * 100 + 31)
+    zone = current_zone(raw.join(raw.where(dated).select("object_key").distinct(), "object_key", "left_semi"))
     kept = dedup_orders(zone, ["object_key", "order_id"])
     rows = to_fact_rows(kept, at)
     chosen = F.lit(False)
