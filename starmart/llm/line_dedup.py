@@ -1,8 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in the corpus.
 
 Lines are compared as sets of five-character shingles. MinHash signatures of
-these sets are cut into bands; lines that share a band are compared exactly.
-Links between similar lines and equal lines form components, of which the
+these sets are cut into bands; lines that share a band form a bucket. Each is
+first compared with the leader of its buckets, which finds most links at the
+cost of one pair per line and band; then the members of those buckets that
+still hold several components are compared with each other. Links between similar lines and equal lines form components, of which the
 first line in the corpus stays.
 """
 
@@ -10,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm.components import connected_components
+from starmart.llm.near_dedup import chunk_links, similar
 from starmart.llm.tables import pieces, stored, temporary_tables, utf8
 from starmart.llm.words import mix
 
@@ -30,6 +34,11 @@ BANDS = 12
 BAND_ROWS = 6
 # Slots of the bitmap that tells which lines need an exact comparison.
 SLOT_BITS = 24
+# Bytes and lines that one comparison task holds of each of its two chunks.
+CHUNK_BYTES = 500_000
+CHUNK_LINES = 1_000
+# So few lines are compared faster pair by pair than as a matrix.
+FEW_LINES = 12
 
 _BUCKETS = BANDS * BAND_ROWS
 _BORROW = np.argsort(np.random.default_rng(7).random((_BUCKETS, _BUCKETS)), axis=1)
@@ -158,23 +167,110 @@ def wanted_lines(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return work
 
 
-def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose shingle sets are similar enough."""
+def shingles(line: bytes) -> set[bytes]:
+    line = line.ljust(SHINGLE_BYTES, b"\0")
+    return {line[i : i + SHINGLE_BYTES] for i in range(len(line) - SHINGLE_BYTES + 1)}
 
-    @lru_cache(maxsize=2_000)  # the first line of a bucket comes up again and again
-    def shingles(line: bytes) -> set[bytes]:
-        line = line.ljust(SHINGLE_BYTES, b"\0")
-        return {line[i : i + SHINGLE_BYTES] for i in range(len(line) - SHINGLE_BYTES + 1)}
 
+def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose shingle sets are similar enough."""
+    # The first line of a bucket comes up again and again.
+    known = lru_cache(maxsize=2_000)(shingles)
     for batch in batches:
         keep = []
         for one, other in zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist()):
-            x, y = shingles(one), shingles(other)
-            shared = len(x & y)
-            keep.append(100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared))
+            x, y = known(one), known(other)
+            keep.append(similar(len(x & y), len(x), len(y), SIMILAR_PERCENT))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, id, component, size): the band buckets of different lines, all members included."""
+    for batch in pieces(batches):
+        if batch.num_rows:
+            keys = band_keys(batch["line"].to_pylist()).ravel()
+            each = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
+            yield pa.record_batch(
+                [pa.array(keys), *(batch[c].take(each) for c in ("id", "component", "size"))], ["key", "id", "component", "size"]
+            )
+
+
+def links_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components among the lines of each (key, low, high), from rows sorted by these."""
+    compare = chunk_links(SIMILAR_PERCENT)
+
+    def links_of_few(rows: pa.Table) -> pa.Table:
+        lines = list(zip(rows["id"].to_pylist(), rows["component"].to_pylist(), map(shingles, rows["line"].to_pylist())))
+        found = [
+            (a, b) for (a, one, x), (b, other, y) in combinations(lines, 2)
+            if one != other and similar(len(x & y), len(x), len(y), SIMILAR_PERCENT)
+        ]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    def links_of_many(rows: pa.Table) -> pa.Table:
+        packed, line = shingle_hashes(rows["line"].to_pylist())
+        order = np.lexsort((packed, line))
+        packed, line = packed[order], line[order]
+        new = np.append(True, (packed[1:] != packed[:-1]) | (line[1:] != line[:-1]))
+        sizes = np.bincount(line[new], minlength=rows.num_rows)
+        elements = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), pa.array(packed[new].view(np.int64)))
+        return compare(pa.table({"id": rows["id"], "component": rows["component"], "n": sizes, "elements": elements}))
+
+    def links(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        return (links_of_few if rows.num_rows <= FEW_LINES else links_of_many)(rows).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        group = np.stack([batch[c].to_numpy() for c in ("key", "low", "high")], axis=1)
+        starts = [0, *(np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            this = tuple(group[start].tolist())
+            if held and this != last:
+                yield from links(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = this
+    if held:
+        yield from links(held)
+
+
+def links_within_buckets(lines: DataFrame, linked: DataFrame) -> DataFrame:
+    """(a, b): links between lines of one bucket that ``linked`` has in different components.
+
+    ``lines`` has (id, line) of all lines that share a bucket. Only buckets of
+    three or more lines can hide a link: two were compared with each other.
+    The members of a bucket are compared in pairs of chunks of bounded size,
+    and of buckets with the same members only one is looked at.
+    """
+    placed = lines.join(linked, "id", "left").select(
+        "id", "line", F.coalesce("component", "id").alias("component"), F.octet_length("line").cast("long").alias("size")
+    )
+    members = stored(placed.mapInArrow(line_buckets, "key long, id long, component long, size long"), "line-members")
+    mixed = (
+        members.groupBy("key")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor("id").alias("ids"),
+             F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("n > 2 AND low <> high")
+        .groupBy("n", "size", "ids").agg(F.min("key").alias("key"))
+        .select("key", F.ceil(F.greatest(F.col("size") / CHUNK_BYTES, F.col("n") / CHUNK_LINES)).cast("int").alias("chunks"))
+    )
+    own = F.pmod(F.xxhash64("id"), "chunks").cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    chunks = (
+        members.join(stored(mixed, "mixed-buckets"), "key").select("key", "id", "component", own.alias("own"), other.alias("other"))
+        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+    )
+    group = ["key", "low", "high"]
+    return (
+        chunks.join(lines, "id").select(*group, "id", "component", "line")
+        .repartition(*group).sortWithinPartitions(*group).mapInArrow(links_in_chunks, "a long, b long")
+    )
+
+
 def line_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, doc_id, line) of every line that isn't blank."""
     for batch in batches:
@@ -212,11 +308,15 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
         slots[start : start + len(bits)] = bits
     lines = texts.mapInArrow(wanted_lines(slots), "id long, line binary").join(ends.distinct(), "id", "left_semi")
     lines = stored(lines.groupBy("id").agg(F.first("line").alias("line")), "lines")
-    links = (
+    links = stored(
         pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-        .select("a", "b", "line_a", "line_b").mapInArrow(similar_lines, "a long, b long")
+        .select("a", "b", "line_a", "line_b").mapInArrow(similar_lines, "a long, b long"),
+        "line-links",
     )
     linked = connected_components(links)
+    more = stored(links_within_buckets(lines, linked), "more-line-links")
+    if not more.isEmpty():
+        linked = connected_components(links.union(more))
 
     places = stored(texts.mapInArrow(line_places, "id long, doc_id long, line int"), "places")
     place = F.struct("doc_id", "line")

@@ -143,6 +143,31 @@ def test_similar_lines_stay_once(spark, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_similar_template_lines_match_brute_force(spark, monkeypatch):
+    # Made-up lines of one wording with three changing parts: most share buckets with lines they are not similar to.
+    random_ = random.Random(11)
+    parts = ["".join(random_.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(30)]
+    lines = sorted({
+        "the parcel with order number {} was handed over to the carrier {} and should arrive at the shop {} by noon on the next day".format(
+            *random_.choices(parts, k=3)
+        )
+        for _ in range(400)
+    })
+    random_.shuffle(lines)
+    sets = [{line[i : i + 5] for i in range(len(line) - 4)} for line in lines]
+    group = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if group[a] != group[b] and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", 40)  # so that large buckets take several chunks
+    got = {r.doc_id for r in line_dedup.remove_repeated_lines(table).collect() if r.n_lines_removed == 0}
+    assert got == {i for i, g in enumerate(group) if i == g}
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     random_ = np.random.default_rng(3)
     vectors = np.repeat(random_.normal(size=(150, 24)), 2, axis=0).astype(np.float32)
