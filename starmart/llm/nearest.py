@@ -61,7 +61,7 @@ class Codes:
 
 
 def index_vectors(vectors: DataFrame, codes: Codes) -> DataFrame:
-    """(id, vector, centre, signs, length, aligned) of every vector."""
+    """(id, vector, asks, centre, signs, length, aligned) of every vector."""
     shared = vectors.sparkSession.sparkContext.broadcast(codes)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +70,12 @@ def index_vectors(vectors: DataFrame, codes: Codes) -> DataFrame:
                 values = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float64)
                 centre, signs, length, aligned = shared.value.encode(values)
                 yield pa.record_batch(
-                    [batch["id"], batch["vector"], pa.array(centre, pa.int32()), pa.array([s.tobytes() for s in signs], pa.binary()),
+                    [batch["id"], batch["vector"], batch["asks"], pa.array(centre, pa.int32()), pa.array([s.tobytes() for s in signs], pa.binary()),
                      pa.array(length), pa.array(aligned)],
-                    ["id", "vector", "centre", "signs", "length", "aligned"],
+                    ["id", "vector", "asks", "centre", "signs", "length", "aligned"],
                 )
 
-    return vectors.mapInArrow(work, "id long, vector array<double>, centre int, signs binary, length double, aligned double")
+    return vectors.mapInArrow(work, "id long, vector array<double>, asks boolean, centre int, signs binary, length double, aligned double")
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:
@@ -126,7 +126,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
 
     Vectors that are null or zero, have null or infinite components, have no
     vec_id or another length than most take no part. Rows that repeat a vec_id
-    are never neighbours of each other.
+    count as one vector, the smallest of theirs by its components in order; it
+    is a query if one of the rows is.
     """
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), queries.alias("asks")
@@ -139,18 +140,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     sample = rows.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     codes = Codes(_matrix(sample, "vector"))
     shared = vectors.sparkSession.sparkContext.broadcast(codes)
-    index = stored(index_vectors(rows.select("id", "vector"), codes), "index")
-    asked = rows.where("asks").select("id", "vector")
+    # Copies would take up places among the k nearest of a block.
+    different = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
+    index = stored(index_vectors(different, codes), "index")
+    asked = index.where("asks").select("id", "vector")
 
     blocks = max(1, math.ceil(index.count() / BLOCK_VECTORS))
     turns = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = index.withColumn("block", block(blocks)).withColumn("turn", every(turns))
+    left = index.drop("asks").withColumn("block", block(blocks)).withColumn("turn", every(turns))
     right = asked.withColumn("turn", block(turns)).withColumn("block", every(blocks))
     found = left.groupBy("block", "turn").cogroup(right.groupBy("block", "turn")).applyInArrow(search_block(shared, k), result)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).cast("int")
     return (
-        found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", rank).where(F.col("rank") <= k)
+        found.withColumn("rank", rank).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -186,6 +186,14 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_vector_rows_take_no_places(spark):
+    x = np.random.default_rng(4).normal(size=(40, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] * 2, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(table, F.col("vec_id") < 3, k=6).orderBy("query_id", "rank").collect()
+    best = [np.argsort(((x - x[q]) ** 2).sum(1))[1:7].tolist() for q in range(3)]
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(q, i + 1, v) for q in range(3) for i, v in enumerate(best[q])]
+
+
 def encoded(text, name, end):
     from tokenizers import Tokenizer
 
