@@ -7,12 +7,14 @@ digests in place of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starmart.llm import (
     exact_dedup,
+    filter_audit,
     language,
     line_dedup,
     mixing,
@@ -22,6 +24,8 @@ from starmart.llm import (
     personal_data,
     substring_dedup,
     token_files,
+    toxicity,
+    vector_codes,
 )
 from starmart.session import work_path
 from starmart.sources.tables import read_table
@@ -97,3 +101,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every vector, what it loses, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.withColumn("codebooks_sha256", F.lit(digest))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from each language, for every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    found = toxicity.find_toxic(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.select("doc_id", "held_out", "score", "predicted")

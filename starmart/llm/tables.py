@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starmart.session import work_path
@@ -57,3 +58,13 @@ def pieces(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def pieces_by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``limit`` bytes together, or one row if it is longer."""
+    for batch in batches:
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        of = sizes.cumsum() // limit
+        starts = [0, *(i for i in range(1, len(of)) if of[i] != of[i - 1]), len(of)]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
