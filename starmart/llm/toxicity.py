@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from starmart.llm.language import held_out
 from starmart.llm.tables import pieces, pieces_by_size, stored, temporary_tables
+from starmart.llm.words import mix, shingle_set
 
 # Labelled documents of each class that the model is fitted on: half of them
 # teach the tags, the other half how tags make a score.
@@ -216,18 +217,25 @@ def _summaries(model: TagModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return work
 
 
+def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the least of its three-word shingles' hashes, and the least after mixing them anew."""
+    for batch in pieces_by_size(batches, "text"):
+        shingles = [shingle_set(t.encode().split(), 3) for t in batch["text"].to_pylist()]
+        kinds = [[int(h.min()) >> 1 if len(h) else -1 for h in hashes] for hashes in (shingles, map(mix, shingles))]
+        yield pa.record_batch([*batch.columns, *(pa.array(k, pa.int64()) for k in kinds)], [*batch.schema.names, "kind1", "kind2"])
+
+
 def one_of_each_kind(sample: DataFrame) -> DataFrame:
-    """``sample`` (doc_id, text, toxic) with few copies and near copies, which would make all their words look like marks.
+    """``sample`` (doc_id, toxic, text) with few copies and near copies, which would make all their words look like marks.
 
-    Near copies mostly have the same smallest hash of three neighbouring
-    words; of the documents that share one, only the first stays, for two hashes.
+    Near copies mostly have the same least shingle; of the documents that share
+    one, only the first stays, for two ways to hash.
     """
-    words = F.split("text", r"\s+")
-    for seed in (1, 2):
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1)))
-        least = F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, 3), F.lit(seed))))
-        sample = sample.groupBy(least.alias("kind")).agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("first.*")
-    return sample
+    columns = "doc_id", "toxic", "text"
+    rows = sample.select(*columns).mapInArrow(_least_shingles, "doc_id long, toxic int, text string, kind1 long, kind2 long")
+    for kind in ("kind1", "kind2"):
+        rows = rows.groupBy(kind).agg(F.min(F.struct(*(c for c in rows.columns if c != kind))).alias("first")).select("first.*")
+    return rows.select(*columns)
 
 
 def train(texts: DataFrame, marks: DataFrame) -> TagModel | None:
