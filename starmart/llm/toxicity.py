@@ -114,7 +114,7 @@ def summary(marginals: np.ndarray) -> np.ndarray:
     return np.array([math.log(surest / (1 - surest)), math.log1p(marginals[marginals > 0.5].sum()), 1.0])
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float = 1e-5) -> np.ndarray:
     """Weights of a logistic model, by Newton's method."""
     w = np.zeros(x.shape[1])
     weight = weight / weight.sum()
