@@ -43,6 +43,27 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that other readers see either whole or not at all."""
+    directory, _, name = path.rpartition("/")
+    unfinished = f"{directory}/.unfinished-{name}"
+    p, fs = _fs(spark, unfinished)
+    stream = fs.create(p)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename(spark, unfinished, path)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created itself in this run."""
     p, fs = _fs(spark, path)
