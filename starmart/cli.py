@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starmart.plans import curation, dimensions, landing, monitoring, quality, reports, streams
+from starmart.plans import analysis, curation, dimensions, landing, monitoring, quality, reports, star, streams
 
 # Every query of the library by name; each takes (spark, data_dir).
 CATALOG = {
@@ -30,6 +30,12 @@ CATALOG = {
     "stream_dedup_sales": streams.stream_dedup_sales,
     "stream_arrival_dispatch": streams.stream_arrival_dispatch,
     "load_dimensions": dimensions.load_dimensions,
+    "publish_star_schema": star.publish_star_schema,
+    "revenue_as_known": analysis.revenue_as_known,
+    "product_affinity": analysis.product_affinity,
+    "price_outliers": analysis.price_outliers,
+    "customer_rfm_scores": analysis.customer_rfm_scores,
+    "forecast_product_demand": analysis.forecast_product_demand,
     "bundle_dimensions": dimensions.bundle_dimensions,
     "split_dimension_bundle": dimensions.split_dimension_bundle,
     "csv_dimension_roundtrip": dimensions.csv_dimension_roundtrip,
