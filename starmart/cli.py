@@ -43,6 +43,7 @@ CATALOG = {
     "decode_object_keys": landing.decode_object_keys,
     "landing_reconciliation": landing.landing_reconciliation,
     "parse_landed_files": landing.parse_landed_files,
+    "recover_cut_off_files": landing.recover_cut_off_files,
     "unwrap_sales": landing.unwrap_sales,
     "landed_file_audit": landing.landed_file_audit,
     "ingest_counts": landing.ingest_counts,

@@ -23,6 +23,7 @@ from starmart.schemas import FACT_COLUMNS, SALE_COLUMNS
 from starmart.session import work_path
 from starmart.sinks.fact import read_fact, replace_partitions, upsert_by_sale, write_fact
 from starmart.sinks.landing import land_daily_files, records_json
+from starmart.sinks.quarantine import quarantine_files
 from starmart.sources import tables
 from starmart.sources.raw_zone import read_raw_zone
 
@@ -224,7 +225,11 @@ def curate_raw_zone(
 
 
 def curate_notified_landings(
-    spark: SparkSession, data_dir: str, fact_path: str | None = None, at: dt.datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fact_path: str | None = None,
+    at: dt.datetime | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Curate every landed sales file that an arrival notice announced, one landing at a time.
 
@@ -234,22 +239,41 @@ def curate_notified_landings(
     are parsed with the strict record schema, each landing keeps one line per
     order (the lowest sale_id), and every landing's lines are appended to the
     fact. Landings nobody announced are not curated; unparseable bodies give
-    no lines.
+    no lines and go to the ``quarantine`` folder.
     """
     fact_path = fact_path or work_path(spark, "fact")
-    curate_announced(tables.landed_files(spark, data_dir), tables.arrival_notices(spark, data_dir), fact_path, "append", at)
+    files, notices = tables.landed_files(spark, data_dir), tables.arrival_notices(spark, data_dir)
+    curate_announced(files, notices, fact_path, "append", at, quarantine or work_path(spark, "quarantine"))
     return read_fact(spark, fact_path)
 
 
 def curate_announced(
-    files: DataFrame, notices: DataFrame, fact_path: str, mode: str, at: dt.datetime | None = None
+    files: DataFrame,
+    notices: DataFrame,
+    fact_path: str,
+    mode: str,
+    at: dt.datetime | None = None,
+    quarantine: str | None = None,
 ) -> None:
-    """Curate the landed files that ``notices`` announce; ``mode`` as in ``write_fact``."""
+    """Curate the landed files that ``notices`` announce; ``mode`` as in ``write_fact``.
+
+    With ``append_new``, a sale_id in several of the files comes from the one
+    that landed first. Unparseable files go to the ``quarantine`` folder, if given.
+    """
     announced = N.notice_events(notices).where(F.col("event_name").startswith("ObjectCreated")).select(
         percent_decode("raw_key", plus_is_space=True).alias("object_key"), F.col("event_time").alias("landed_at")
     ).where(is_sales_file("object_key")).distinct()
-    rows, _ = L.parse_landed_files(files.join(announced, ["object_key", "landed_at"], "left_semi"))
+    # The span of landing times lets the scan skip the bodies of other files.
+    span = announced.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).first()
+    landed = files.where(F.col("landed_at").between(F.lit(span["first"]), F.lit(span["last"])))
+    landed = landed.join(announced, ["object_key", "landed_at"], "left_semi")
+    rows, broken = L.parse_landed_files(landed)
+    if quarantine:
+        quarantine_files(broken, quarantine)
     kept = dedup_orders(rows, ["file_id", "order_id"])
+    if mode == "append_new":
+        times = landed.select("file_id", F.col("landed_at").alias("_landed_at"))
+        kept = dedup_orders(kept.join(times, "file_id"), ["sale_id"], ["_landed_at", "file_id"])
     write_fact(to_fact_rows(kept, at), fact_path, mode)
 
 
