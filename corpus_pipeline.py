@@ -28,14 +28,17 @@ PLAIN_BITS = 8.0
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; text without letters goes."""
-    found = language.identify_languages(docs)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("bits_per_byte") < PLAIN_BITS)
-    return found.where(known).select(*docs.columns)
+    return language.identified_rows(docs).where(known).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document without lines that repeat an earlier one; one that has no word left goes."""
-    return line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(WORD)).select(*docs.columns)
+    kept = line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(WORD))
+    if "n_chars" in docs.columns:
+        shorter = F.when(F.col("n_lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from starmart.llm.hot_groups import join_group_values
 from starmart.llm.slots import repeated_slots, with_slots
 from starmart.llm.tables import stored
 
@@ -57,7 +58,10 @@ def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFra
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"),
         "groups",
     )
-    return hashed.join(groups, "content", "left").select(
+    # Texts without a hash have no copy; as nulls in a join they would all meet in one task.
+    alone = hashed.where("content IS NULL").withColumns({"keep_id": F.lit(None).cast("long"), "group_size": F.lit(None).cast("long")})
+    found = join_group_values(hashed.where("content IS NOT NULL"), groups, ["content"], "group_size").unionByName(alone)
+    return found.select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -148,28 +148,23 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
-    """The language of every document, learnt from those that have one.
+RESULTS = ["held_out", "lang_pred", "score", "bits_per_byte"]
 
-    Takes doc_id, text and lang and returns all columns of ``documents`` but
-    clashing ones, with held_out (not learnt from), lang_pred, score (the
-    probability of that language against the others, 0 to 1) and
-    bits_per_byte (what its tree needs for the text). A text that is null or
-    has no letter, or any text if no language could be learnt, is ``und`` with
-    score 0.
-    """
+
+def identified_rows(documents: DataFrame) -> DataFrame:
+    """Every input row as a struct ``row``, with the columns that ``identify_languages`` adds."""
     trees = train(documents.where(~held_out(F.col("doc_id"))))
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(trees)
-    names = ["held_out", "lang_pred", "score", "bits_per_byte"]
-    rows = documents.drop(*names).withColumn("held_out", held_out(F.col("doc_id")))
+    shared = documents.sparkSession.sparkContext.broadcast(trees)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    texts = rows.withColumn("_bytes", F.when(letters, F.col("text").cast("binary")))
+    texts = documents.select(
+        F.struct(*documents.columns).alias("row"), held_out(F.col("doc_id")).alias("held_out"),
+        F.when(letters, F.col("text").cast("binary")).alias("bytes"),
+    )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         for batch in pieces(batches):
-            texts = batch["_bytes"].to_pylist()
+            texts = batch["bytes"].to_pylist()
             lang, score, rate = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if t is not None] if trees else []
             if known:
@@ -181,8 +176,21 @@ def identify_languages(documents: DataFrame) -> DataFrame:
                 rate[known] = least / [sum(map(len, w)) + len(w) for w in words]
                 for i, b in zip(known, best.tolist()):
                     lang[i] = trees.languages[b]
-            kept = batch.drop_columns(["_bytes"])
-            yield pa.record_batch([*kept.columns, pa.array(lang), pa.array(score), pa.array(rate)], [*kept.schema.names, *names[1:]])
+            yield pa.record_batch([batch["row"], batch["held_out"], pa.array(lang), pa.array(score), pa.array(rate)], ["row", *RESULTS])
 
     new = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return texts.mapInArrow(work, StructType([*rows.schema.fields, *new.fields]))
+    return texts.mapInArrow(work, StructType([*texts.schema.fields[:2], *new.fields]))
+
+
+def identify_languages(documents: DataFrame) -> DataFrame:
+    """The language of every document, learnt from those that have one.
+
+    Takes doc_id, text and lang and returns all columns of ``documents`` but
+    clashing ones, with held_out (not learnt from), lang_pred, score (the
+    probability of that language against the others, 0 to 1) and
+    bits_per_byte (what its tree needs for the text). A text that is null or
+    has no letter, or any text if no language could be learnt, is ``und`` with
+    score 0. Rows that repeat a doc_id are judged one by one.
+    """
+    own = (F.col("row")[c].alias(c) for c in documents.columns if c not in RESULTS)
+    return identified_rows(documents).select(*own, *RESULTS)

@@ -4,8 +4,9 @@ Lines are compared as sets of five-character shingles. MinHash signatures of
 these sets are cut into bands; lines that share a band form a bucket. Each is
 first compared with the leader of its buckets, which finds most links at the
 cost of one pair per line and band; then the members of those buckets that
-still hold several components are compared with each other. Links between similar lines and equal lines form components, of which the
-first line in the corpus stays.
+still hold several components are compared with each other. Links between
+similar lines and equal lines form components, of which the first line in the
+corpus stays.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from xxhash import xxh3_64_intdigest
 from starmart.llm.components import connected_components
 from starmart.llm.near_dedup import chunk_links, similar
 from starmart.llm.tables import pieces, stored, temporary_tables, utf8
-from starmart.llm.words import mix
+from starmart.llm.words import mix, run_hashes
 
-SHINGLE_BYTES = 5
+# Characters of a shingle.
+SHINGLE = 5
 SIMILAR_PERCENT = 85
 # Two lines of similarity s share one of 12 bands of 6 with 1-(1-s**6)**12:
 # 0.997 at the threshold, 0.9999 from 0.9 on. Shorter bands would also bring
@@ -40,6 +42,8 @@ CHUNK_LINES = 1_000
 # So few lines are compared faster pair by pair than as a matrix.
 FEW_LINES = 12
 
+# Bytes that go on with a UTF-8 character.
+_CONTINUING = bytes(range(0x80, 0xC0))
 _BUCKETS = BANDS * BAND_ROWS
 _BORROW = np.argsort(np.random.default_rng(7).random((_BUCKETS, _BUCKETS)), axis=1)
 _BAND_SALT = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -50,27 +54,45 @@ def line_ids(lines: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
 
 
-def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of all lines, and their lines' numbers.
+def padded(line: bytes) -> bytes:
+    """The line, filled up with zeros if it has fewer characters than a shingle."""
+    if len(line) >= 4 * SHINGLE:
+        return line
+    return line + b"\0" * (SHINGLE - len(line.translate(None, _CONTINUING)))
 
-    A line shorter than a shingle is filled up with zero bytes.
-    """
-    filled = [x.ljust(SHINGLE_BYTES, b"\0") for x in lines]
-    data = np.frombuffer(b"".join(filled), np.uint8)
-    packed = np.zeros(len(data) - SHINGLE_BYTES + 1, np.uint64)
-    for i in range(SHINGLE_BYTES):
-        packed = (packed << np.uint64(8)) | data[i : i + len(packed)]
-    sizes = np.fromiter(map(len, filled), np.int64, len(filled)) - SHINGLE_BYTES + 1
-    line = np.repeat(np.arange(len(filled)), sizes)
-    starts = np.cumsum(sizes + SHINGLE_BYTES - 1) - sizes - SHINGLE_BYTES + 1
+
+def characters(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 characters of all lines as numbers, and how many each line has."""
+    data = np.frombuffer(b"".join(lines), np.uint8)
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    if not (data >= 0x80).any():
+        return data.astype(np.uint64), sizes
+    starts = (data & 0xC0) != 0x80
+    first = np.cumsum(sizes) - sizes
+    starts[first] = True
+    at = np.flatnonzero(starts)
+    length = np.diff(at, append=len(data))
+    codes = data[at].astype(np.uint64)
+    for k in range(1, 4):
+        longer = np.flatnonzero(length > k)
+        codes[longer] |= data[at[longer] + k].astype(np.uint64) << np.uint64(8 * k)
+    return codes, np.add.reduceat(starts.astype(np.int64), first)
+
+
+def shingle_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of all lines, and their lines' numbers."""
+    codes, counts = characters([padded(x) for x in lines])
+    sizes = counts - SHINGLE + 1
+    line = np.repeat(np.arange(len(lines)), sizes)
+    # Runs that reach into the next line are left out.
+    starts = np.cumsum(counts) - counts
     at = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
-    return packed[at], line
+    return run_hashes(codes, SHINGLE)[at], line
 
 
 def band_keys(lines: list[bytes]) -> np.ndarray:
     """MinHash band keys, a row for each line."""
-    packed, line = shingle_hashes(lines)
-    hashes = mix(packed)
+    hashes, line = shingle_hashes(lines)
     bucket = ((hashes >> np.uint64(32)) * np.uint64(_BUCKETS) >> np.uint64(32)).astype(np.int64)
     least = np.full(len(lines) * _BUCKETS, 0xFFFFFFFF, np.uint32)
     np.minimum.at(least, line * _BUCKETS + bucket, hashes.astype(np.uint32))
@@ -167,9 +189,9 @@ def wanted_lines(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return work
 
 
-def shingles(line: bytes) -> set[bytes]:
-    line = line.ljust(SHINGLE_BYTES, b"\0")
-    return {line[i : i + SHINGLE_BYTES] for i in range(len(line) - SHINGLE_BYTES + 1)}
+def shingles(line: bytes) -> set[str]:
+    text = padded(line).decode("utf-8", "replace")
+    return {text[i : i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
 
 
 def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,7 +369,7 @@ def without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every document without lines that repeat an earlier line of the corpus.
 
-    Lines are similar if the Jaccard similarity of their sets of five-byte
+    Lines are similar if the Jaccard similarity of their sets of five-character
     shingles is 0.85 or more. Of lines that such links or equality connect,
     the first one stays: that of the smallest doc_id, there the topmost. Blank
     lines are left alone.

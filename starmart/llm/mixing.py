@@ -38,7 +38,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     levels = weighed.select("*", full_at).withColumn("level", level)
     # Sources before the first one that holds its share are full.
-    chosen = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "source", "level"))).over(everything)["level"]
+    chosen = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", F.isnull("source"), "source", "level"))).over(everything)["level"]
     return levels.select(
         "source", "source_size",
         F.least("most", F.coalesce(chosen, F.col("full_at")) * F.col("weight")).alias("target"),
@@ -62,8 +62,8 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     target and not only its number of documents.
 
     Takes doc_id, text and source, ignores other columns, and returns one row
-    per input row: doc_id, source, size, source_size, target (of its source),
-    copies and taken (copies * size). Null texts have size 0; null sources form
+    per input row: doc_id, size, source_size, target (of its source), taken
+    (copies * size), copies and source. Rows that repeat a doc_id count one by one. Null texts have size 0; null sources form
     a source of their own, the last. The same input and seed give the same mix.
     """
     sized = stored(
@@ -101,7 +101,7 @@ def mix_sources(documents: DataFrame, seed: int = 0) -> DataFrame:
     chosen = tries.select("name", "unnamed", F.array_min(misses)["start"].alias("start"))
     mix = (
         ranked.join(stored(chosen, "starts"), ["name", "unnamed"]).withColumn("copies", copies(F.col("start")))
-        .select("doc_id", F.when(~F.col("unnamed"), F.col("name")).alias("source"), "size", "source_size", "target",
-                "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies",
+                F.when(~F.col("unnamed"), F.col("name")).alias("source"))
     )
     return stored(mix, "mix", lasting=True)

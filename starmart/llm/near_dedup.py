@@ -13,13 +13,18 @@ from starmart.llm import minhash
 from starmart.llm.components import connected_components
 from starmart.llm.slots import slots_of, with_slots
 from starmart.llm.tables import pieces, stored, temporary_tables, utf8
-from starmart.llm.words import shingle_set
+from starmart.llm.words import mix, shingle_set
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 # Five standard deviations of a 128-register estimate below the threshold:
 # a true link falls under it about once in ten million.
 ESTIMATE_MARGIN = 0.2
+# Registers of smaller sets depend on each other, which makes estimates less
+# certain; such pairs are compared exactly at once.
+LEAST_ESTIMATED = 16
+# So small sets also meet by keys of their own, as few elements can miss all bands.
+SMALL_SET = 8
 # Elements and sets that one comparison task holds of each of its two chunks.
 CHUNK_ELEMENTS = 500_000
 CHUNK_SETS = 1_000
@@ -32,24 +37,35 @@ def word_shingles(text: bytes) -> np.ndarray:
     return shingle_set(text.lower().split(), SHINGLE_WORDS)
 
 
+def keys_but_one(elements: np.ndarray) -> np.ndarray:
+    """A key of the set and of what is left without each of its elements.
+
+    Sets that become equal when each loses at most one element share a key.
+    """
+    mixed = mix(elements)
+    return np.append(mixed.sum(), mixed.sum() - mixed).view(np.int64)
+
+
 def sketches(texts: DataFrame, shingles: Shingles) -> DataFrame:
-    """Of each (id, bytes): its set's size, a 128-bit key of the set, and its band keys."""
+    """Of each (id, bytes): its set's size, a 128-bit key of the set, its band keys and those of a small set."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = [shingles(t) for t in batch["bytes"].to_pylist()]
             bands = [minhash.registers(s).view(np.int64) if len(s) else None for s in sets]
+            close = [keys_but_one(s) if 0 < len(s) <= SMALL_SET else [] for s in sets]
             yield pa.record_batch(
                 [
                     batch["id"],
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxh3_128_digest(s) for s in sets], pa.binary()),
                     pa.array(bands, pa.list_(pa.int64())),
+                    pa.array(close, pa.list_(pa.int64())),
                 ],
-                ["id", "n", "set_key", "bands"],
+                ["id", "n", "set_key", "bands", "close"],
             )
 
-    return texts.mapInArrow(work, "id long, n long, set_key binary, bands array<long>")
+    return texts.mapInArrow(work, "id long, n long, set_key binary, bands array<long>, close array<long>")
 
 
 def element_sets(texts: DataFrame, shingles: Shingles) -> DataFrame:
@@ -67,7 +83,7 @@ def similar(shared, size_a, size_b, percent: int):
 
 
 def estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose registers make the wanted similarity possible."""
+    """The pairs (a, b) whose registers make the wanted similarity possible, and those of small sets."""
     least = percent / 100 - ESTIMATE_MARGIN
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +93,14 @@ def estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                     batch[c].flatten().to_numpy().view(np.uint16).reshape(-1, minhash.REGISTERS)
                     for c in ("bands_a", "bands_b")
                 ]
-                keep = pa.array(minhash.estimate(*of) >= least)
+                small = np.minimum(batch["n_a"].to_numpy(), batch["n_b"].to_numpy()) < LEAST_ESTIMATED
+                keep = pa.array(small | (minhash.estimate(*of) >= least))
                 yield batch.select(["a", "b"]).filter(keep)
 
-    bands = classes.select("id", "bands")
+    bands = classes.select("id", "n", "bands")
     return (
-        pairs.join(bands.toDF("a", "bands_a"), "a").join(bands.toDF("b", "bands_b"), "b")
-        .select("a", "b", "bands_a", "bands_b").mapInArrow(work, "a long, b long")
+        pairs.join(bands.toDF("a", "n_a", "bands_a"), "a").join(bands.toDF("b", "n_b", "bands_b"), "b")
+        .select("a", "b", "n_a", "n_b", "bands_a", "bands_b").mapInArrow(work, "a long, b long")
     )
 
 
@@ -134,8 +151,9 @@ def chunk_links(percent: int) -> Callable[[pa.Table], pa.Table]:
 def link_sets(classes: DataFrame, texts: DataFrame, shingles: Shingles, percent: int) -> DataFrame:
     """(id, component) of all sets that are linked to another one.
 
-    ``classes`` has one row (id, n, bands) per different set, ``texts`` the
-    (id, bytes) they come from. Sets that share a band form a bucket:
+    ``classes`` has one row (id, n, bands, close) per different set, ``texts`` the
+    (id, bytes) they come from. Sets that share a band form a bucket, and so do
+    small sets that differ by little:
 
     1. Each set is compared with the smallest id of its buckets, first by
        registers, then exactly. That links all but a few sets, and costs at
@@ -144,7 +162,8 @@ def link_sets(classes: DataFrame, texts: DataFrame, shingles: Shingles, percent:
        hide a link. Their members are compared with each other in chunks of
        bounded size, which gives at most one link per row and chunk.
     """
-    bands = classes.select("id", F.posexplode("bands").alias("band", "key"))
+    keys = classes.select("id", F.posexplode(F.concat("bands", "close")).alias("band", "key"))
+    bands = keys.withColumn("band", F.least("band", F.lit(minhash.BANDS)))
     first = (
         bands.groupBy("band", "key").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
         .where("members > 1").drop("members")
@@ -211,7 +230,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     every = stored(sketches(texts, word_shingles), "sketches")
     classes = stored(
         every.where("n > 0 AND id IS NOT NULL").groupBy("set_key", "n")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
+        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("close").alias("close")),
         "classes",
     )
     linked = link_sets(classes, texts, word_shingles, SIMILAR_PERCENT)

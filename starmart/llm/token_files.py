@@ -1,10 +1,12 @@
 """Token files: ids of a corpus in document order, as compressed byte planes.
 
-A file is a Parquet table whose rows are chunks of whole documents. A chunk
-transposes its 32-bit ids in blocks of ``BLOCK`` ids into four byte planes, so
-that bytes of one significance follow each other, and compresses each plane
-with zstandard. Beside the planes it has its place and its documents: the
-chunk index, which a reader can use without touching any plane.
+A file is a Parquet table whose rows are chunks of whole documents. A chunk cuts
+its 32-bit ids into blocks of ``BLOCK`` ids. Each block is transposed into four
+byte planes, so that bytes of one significance follow each other, and each
+plane is compressed with zstandard by itself: the planes of id ``i`` of a chunk
+are those from number ``4 * (i // BLOCK)`` on, so a reader needn't decompress the
+rest. Beside the planes a chunk has its place and its documents: the chunk
+index, which a reader can use without touching any plane.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from starmart.llm.tables import pieces, utf8
 from starmart.llm.tokens import encoder
 
-BLOCK = 8_192
+BLOCK = 32_768
 # A chunk is closed at this many ids; a longer document is a chunk of its own.
 CHUNK_IDS = 262_144
 PLANES = 4
@@ -32,17 +34,18 @@ CHUNKS = (
 
 
 def to_planes(ids: bytes) -> list[bytes]:
-    """Compressed byte planes, lowest byte first, of little-endian 32-bit ids."""
-    table = np.frombuffer(ids, np.uint8).reshape(-1, PLANES)
-    whole = len(table) // BLOCK * BLOCK
-    blocks = table[:whole].reshape(-1, BLOCK, PLANES).transpose(2, 0, 1).reshape(PLANES, whole)
+    """The compressed byte planes of each block of little-endian 32-bit ids: four per block, lowest byte first."""
     press = zstandard.ZstdCompressor(level=LEVEL)
-    return [press.compress(np.concatenate([blocks[p], table[whole:, p]]).tobytes()) for p in range(PLANES)]
+    table = np.frombuffer(ids, np.uint8).reshape(-1, PLANES)
+    blocks = (table[start : start + BLOCK] for start in range(0, len(table), BLOCK))
+    return [press.compress(plane.tobytes()) for block in blocks for plane in block.T]
 
 
 def from_planes(planes: list[bytes]) -> bytes:
+    """The ids of any whole blocks, given by their planes."""
     press = zstandard.ZstdDecompressor()
-    return np.stack([np.frombuffer(press.decompress(p), np.uint8) for p in planes], axis=1).tobytes()
+    bytes_of = [np.frombuffer(press.decompress(p), np.uint8) for p in planes]
+    return b"".join(np.stack(bytes_of[i : i + PLANES], axis=1).tobytes() for i in range(0, len(bytes_of), PLANES))
 
 
 def _encode_chunks(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -84,7 +87,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     Each document is its ids without special tokens, then ``end_id``; a null
     text has only that. Documents follow each other by doc_id, rows without
-    one first. Takes doc_id and text and ignores other columns.
+    one first and rows that repeat one in any order. Takes doc_id and text and
+    ignores other columns.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), utf8(F.col("text")).alias("bytes"))
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
