@@ -3,8 +3,8 @@
 What the four base patterns find is always reported. Looser patterns find
 further candidates: written-out addresses, national phone numbers, card
 numbers with a wrong digit, addresses of the newer internet protocol. Several
-labelers vote on every candidate, base ones included: its form, word lists and
-the words before it. Expectation maximisation estimates how reliable each
+labelers vote on every candidate, base ones included: its strict form, how known
+values end or begin, words that announce one, and signs of something else. Expectation maximisation estimates how reliable each
 labeler is, without any labelled data, and gives every pattern of votes a
 probability. From these a logistic classifier of span features is trained,
 which decides on the looser candidates.
@@ -16,6 +16,7 @@ patterns, at most 2**FEATURES of each kind, reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
@@ -32,8 +33,8 @@ BASE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     # [0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    # [0-9]([\x20-]?[0-9])+
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    # [0-9]([\x20-]?[0-9])+, without the many that have fewer than the 14 digits a card needs
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     # \+[0-9][\x20().0-9-]+[0-9]
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
@@ -46,6 +47,13 @@ LOOSE = {
     "phone": r"(?<![0-9A-Za-z+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])",
 }
 
+# The form that careful writers keep to; for cards it is the check sum.
+STRICT = {
+    "email": r"(?i)^[a-z0-9].*[a-z]{2}$",
+    "ip": r"^(?:(?:0|[1-9][0-9]*)(?:\.|$)){4}|^[0-9a-f:]+$|^[0-9A-F:]+$",
+    "phone": r"^(?:\+[1-9][0-9]{0,2}[ .-]?)?\(?[2-9]",
+}
+
 # Gazetteers: how true values of a kind tend to end or begin.
 KNOWN = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
@@ -62,37 +70,55 @@ CUES = {
     "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|telefon|t[ée]l[ée]phone|tel[ée]fono)\b",
 }
 CUE_CHARS = 40
+# Matches that are placed together.
+BLOCK = 256
+
+# What stands just before numbers and names of other things: versions, orders, parts of code.
+OTHERWISE = r"(?i)(?:\b(?:v|version|build|release|order|item|part|serial|ref|no|nr|id|isbn)[.:#]? ?|[=/_#$@]) ?$"
 
-LABELERS = ("form", "known", "cue")
+LABELERS = ("form", "known", "cue", "plain")
 FEATURES = (*LABELERS, "base", "separated", "long")
 
 
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` or a function in it uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def spans(text: Column, pattern: str) -> Column:
     """All matches of a pattern, leftmost first: array of (start, end, value, before).
 
     Places are in code points, the end exclusive. ``before`` is the end of the
     text between the match and the previous one.
     """
-    # The text between matches, and with it every match's place.
-    gaps = F.split(text, pattern, -1)
-    found = F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda value, i: F.struct(F.char_length(F.get(gaps, i)).alias("gap"), F.char_length(value).alias("size"),
-                                  value.alias("value"), F.right(F.get(gaps, i), F.lit(CUE_CHARS)).alias("before")),
-    )
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    placed = F.aggregate(
-        found,
-        F.struct(F.lit(0).alias("at"), nothing.alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + x["size"]).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + x["gap"]).alias("start"), (done["at"] + x["gap"] + x["size"]).alias("end"),
-                x["value"].alias("value"), x["before"].alias("before"),
-            ))).alias("spans"),
+    # The text between matches, and with it every match's place. One piece more than matches follows them.
+    found = F.filter(
+        F.zip_with(
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+            lambda value, gap: F.struct(F.char_length(gap).alias("gap"), F.char_length(value).alias("size"),
+                                        value.alias("value"), F.right(gap, F.lit(CUE_CHARS)).alias("before")),
         ),
-    )["spans"]
-    return F.when(text.rlike(pattern), placed).otherwise(nothing)
+        lambda x: x["value"].isNotNull(),
+    )
+    span = "struct<start:int,end:int,value:string,before:string>"
+    nothing = F.array().cast(f"array<{span}>")
+
+    def place(done: Column, x: Column) -> Column:
+        start = done["at"] + x["gap"]
+        end = start + x["size"]
+        new = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(new)).alias("spans"))
+
+    # An array is copied each time it grows, so matches are placed in blocks.
+    def place_block(done: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), nothing.alias("spans")), place)
+        return with_value(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(done["spans"], F.array(p["spans"])).alias("spans")))
+
+    blocks = with_value(found, lambda f: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(f) - 1) / BLOCK).cast("int")), lambda b: F.slice(f, b * BLOCK + 1, BLOCK)
+    ))
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span}>>").alias("spans"))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(blocks, none, place_block)["spans"])).otherwise(nothing)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -123,8 +149,9 @@ def _candidates(kind: str, text: Column, base: bool) -> Column:
         value = s["value"]
         return F.struct(
             s["start"].alias("start"), F.lit(order).alias("kind"), s["end"].alias("end"),
-            F.coalesce(well_formed(kind, value) if base or kind != "ip" else F.lit(True), F.lit(False)).alias("form"),
+            F.coalesce(value.rlike(STRICT[kind]) if kind in STRICT else well_formed(kind, value), F.lit(False)).alias("form"),
             value.rlike(KNOWN[kind]).alias("known"), s["before"].rlike(CUES[kind]).alias("cue"),
+            (~s["before"].rlike(OTHERWISE)).alias("plain"),
             F.lit(base).alias("base"), value.rlike("[ ()-]").alias("separated"), (F.char_length(value) > 16).alias("long"),
         )
 
@@ -204,12 +231,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     place = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     base = F.filter("candidates", lambda s: s["base"])
-    added = F.filter(
-        "candidates",
-        lambda s: ~s["base"] & accepted(s) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
-    return found.withColumn("base", F.array_sort(F.transform(base, place))).select(
-        "doc_id", "base", F.array_sort(F.transform(added, place)).alias("added")
+    # Only what the classifier accepts is compared with base spans.
+    more = F.filter("candidates", lambda s: ~s["base"] & accepted(s))
+    added = with_value(base, lambda spans: F.filter(more, lambda s: ~F.exists(spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+    return found.select(
+        "doc_id", F.array_sort(F.transform(base, place)).alias("base"), F.array_sort(F.transform(added, place)).alias("added")
     )
 
 

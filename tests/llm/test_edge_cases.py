@@ -2,11 +2,12 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import exact_dedup, language, line_dedup, mixing, near_dedup, token_files
+from starmart.llm import exact_dedup, language, line_dedup, mixing, near_dedup, personal_data, token_files
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -96,3 +97,31 @@ def test_the_line_stage_counts_characters_anew(spark):
     docs = spark.createDataFrame([(1, line, 40), (2, f"own\n{line}", 44), (3, "untouched", 5)], "doc_id long, text string, n_chars long")
     got = corpus_pipeline.drop_repeated_lines(spark, docs, None)
     assert sorted(map(tuple, got.collect())) == [(1, line, 40), (2, "own", 3), (3, "untouched", 5)]
+
+
+def test_accepted_spans_beyond_the_base_patterns(spark):
+    # Made-up numbers: written in national form after a cue, or as parts of order numbers and code.
+    rng = random.Random(6)
+    number = lambda first: f"{rng.choice(first)}{rng.randint(10, 99)}-{rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    rows, real = [], set()
+    for i in range(400):
+        if i % 2:
+            text = f"Please call {number('23456789')} or phone +1 ({rng.randint(201, 989)}) 555-{rng.randint(1000, 9999)} today"
+            real.add(i)
+        else:
+            text = f"The parcel with ref #{number('01')} left, and order {number('01')} is next"
+        rows.append((i, text))
+    got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, r in got.items() if r.added} == real
+    texts = dict(rows)
+    assert all(texts[i][s.start : s.end].count("-") == 2 and texts[i][: s.start].endswith("call ") for i in real for s in got[i].added)
+
+
+def test_time_grows_with_the_text_only(spark):
+    # A megabyte of short numbers, and one of addresses.
+    rows = [(1, "17 4 2025 " * 100_000), (2, "a.b@example.org " * 60_000), (3, "1.2.3.4 " * 60_000)]
+    start = time.monotonic()
+    got = {r.doc_id: r.base for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert time.monotonic() - start < 60
+    assert {i: len(b) for i, b in got.items()} == {1: 0, 2: 60_000, 3: 60_000}
+    assert (got[2][-1].start, got[2][-1].end) == (59_999 * 16, 59_999 * 16 + 15)
