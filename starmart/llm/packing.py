@@ -22,6 +22,8 @@ from starmart.llm.tokens import encoder
 
 CAPACITY = 1024
 GROUP_PIECES = 20_000
+# Exchanges that the local search of a group makes at most.
+SEARCH_STEPS = 2_000
 
 
 def document_pieces(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -69,51 +71,60 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Local search that empties the least filled bins into the others.
+def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
+    """Local search that empties some bins into the others.
 
-    An item of the least filled bin goes into a fuller one, by itself or in
-    exchange for one or two items that are shorter together. Each exchange
-    makes the fuller bin fuller and so increases the sum of squared fills,
-    which is why the search ends.
+    An item goes from one underfull bin into another, by itself or in exchange
+    for one or two items that are shorter together. Only exchanges that increase
+    the sum of squared fills count: they make full bins fuller and the others
+    emptier. The least filled bin gives first; if no exchange helps it, the next
+    one does. The search ends when no bin has such an exchange, when the items
+    need all bins that are left, or after ``steps`` exchanges.
     """
     least = math.ceil(sum(lengths) / capacity)
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    open_bins = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=fill.__getitem__)
+    fill = {b: sum(lengths[i] for i in items) for b, items in enumerate(bins)}
+    bins = [list(items) for items in bins]
     used = len(bins)
-    while used > least and len(open_bins) > 1:
-        source = open_bins[0]
-        # What each other open bin could give: nothing, one item, or two.
-        offers = [
-            (sum(lengths[i] for i in given), capacity - fill[b], b, given)
-            for b in open_bins[1:]
-            for n in (0, 1, 2)
-            for given in combinations(bins[b], n)
-        ]
-        given_length = np.array([o[0] for o in offers])
-        most = given_length + np.array([o[1] for o in offers])
-        best = None
-        for item in bins[source]:
-            gain = np.where((most >= lengths[item]) & (given_length < lengths[item]), lengths[item] - given_length, 0)
-            k = int(gain.argmax())
-            if gain[k] and (best is None or gain[k] > best[0]):
-                best = (int(gain[k]), item, offers[k])
-        if best is None:
+    # What each underfull bin could give: nothing, one item, or two.
+    offers = {b: _offers(bins[b], lengths) for b in fill if fill[b] < capacity}
+    for _ in range(steps):
+        if used <= least or len(offers) < 2:
             break
-        gain, item, (_, _, target, given) = best
-        bins[source] = [i for i in bins[source] if i != item] + list(given)
-        bins[target] = [i for i in bins[target] if i not in given] + [item]
-        fill[source] -= gain
-        fill[target] += gain
-        if fill[target] == capacity:
-            open_bins.remove(target)
-        if not bins[source]:
-            open_bins.remove(source)
-            used -= 1
-        open_bins.sort(key=fill.__getitem__)
+        order = sorted(offers, key=fill.__getitem__)
+        bin_of = np.repeat(order, [len(offers[b][0]) for b in order])
+        given = np.concatenate([offers[b][0] for b in order])
+        filled = np.array([fill[b] for b in order]).repeat([len(offers[b][0]) for b in order])
+        found = None
+        for source in order:
+            for item in bins[source]:
+                gain = lengths[item] - given
+                squares = gain * (filled - fill[source] + gain)
+                squares[(gain <= 0) | (gain > capacity - filled) | (bin_of == source)] = 0
+                k = int(squares.argmax())
+                if squares[k] > (found[0] if found else 0):
+                    found = int(squares[k]), item, int(bin_of[k]), k
+            if found:
+                break
+        if not found:
+            break
+        _, item, target, k = found
+        back = offers[target][1][k - int((bin_of == target).argmax())]
+        bins[source] = [i for i in bins[source] if i != item] + list(back)
+        bins[target] = [i for i in bins[target] if i not in back] + [item]
+        for b in (source, target):
+            fill[b] = sum(lengths[i] for i in bins[b])
+            del offers[b]
+            if 0 < fill[b] < capacity:
+                offers[b] = _offers(bins[b], lengths)
+        used -= not bins[source]
     return [b for b in bins if b]
 
 
+def _offers(items: list[int], lengths: list[int]) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+    given = [chosen for n in (0, 1, 2) for chosen in combinations(items, n)]
+    return np.array([sum(lengths[i] for i in chosen) for chosen in given]), given
+
+
 def pack_group(capacity: int) -> Callable[[pa.Table], pa.Table]:
     def work(group: pa.Table) -> pa.Table:
         lengths = group["length"].to_pylist()

@@ -244,6 +244,19 @@ def test_local_search_empties_bins():
     assert len(packed) < len(start)
 
 
+def test_local_search_saves_bins_after_best_fit():
+    lengths = [16, 11, 22, 22, 24, 15, 9, 25]
+    packed = packing.best_fit(lengths, 50)
+    assert len(packed) == 4 and len(packing.empty_bins(packed, lengths, 50)) == 3
+    # Many items of a third to a half of a bin, where best fit leaves room.
+    random_ = random.Random(1)
+    lengths = [random_.randint(200, 520) for _ in range(600)]
+    packed = packing.best_fit(lengths, 1024)
+    better = packing.empty_bins(packed, lengths, 1024)
+    assert sorted(i for b in better for i in b) == list(range(600))
+    assert all(sum(lengths[i] for i in b) <= 1024 for b in better) and len(better) < len(packed)
+
+
 def test_languages_of_held_out_documents(spark, nothing):
     # Two made-up languages with different syllables, and labels that are missing for some.
     say = lambda lang, i: " ".join(random.Random(i).choices(["thar", "owen", "ingle"] if lang == "x" else ["quezo", "arda", "ione"], k=20))
