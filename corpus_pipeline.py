@@ -41,11 +41,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select(*docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id for each different row in ``_own_id``; of equal texts under one doc_id, one row.
+
+    That id is the doc_id, or a hash above all usual ids where rows repeat a doc_id.
+    """
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    own = docs.withColumn("_own_id", F.col("doc_id").cast("long"))
+    if repeated.isEmpty():
+        return own
+    hashed = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    several = own.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn("_own_id", hashed)
+    return own.join(repeated, "doc_id", "left_anti").unionByName(several)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    """One document of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows that repeat a doc_id with different texts are documents of their own,
+    and give way to those with a doc_id for themselves.
+    """
+    rows = with_own_ids(docs)
+    found = near_dedup.near_duplicates(rows.select(F.col("_own_id").alias("doc_id"), "text"))
     # Far fewer go than stay, and a short list of them spares the texts a shuffle.
-    gone = stored(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "gone")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(found.where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_own_id")), "gone")
+    return rows.join(gone, "_own_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -125,3 +125,14 @@ def test_time_grows_with_the_text_only(spark):
     assert time.monotonic() - start < 60
     assert {i: len(b) for i, b in got.items()} == {1: 0, 2: 60_000, 3: 60_000}
     assert (got[2][-1].start, got[2][-1].end) == (59_999 * 16, 59_999 * 16 + 15)
+
+
+def test_one_row_of_repeated_documents_stays_and_no_text_vanishes(spark):
+    import corpus_pipeline
+
+    text = lambda seed: " ".join(random.Random(seed).choices("ka lo mi re su ta vo ne pi du".split(), k=60))
+    # 5 stands for two texts, of which one is a copy of 3's; 7 was loaded twice.
+    rows = [(3, text(1)), (5, text(1)), (5, text(2)), (7, text(3)), (7, text(3)), (8, text(4)), (None, text(4)), (None, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, None).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6], rows[7]], key=str)
