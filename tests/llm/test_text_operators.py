@@ -3,7 +3,6 @@
 All texts are made up by the tests.
 """
 
-import hashlib
 import os
 import random
 import re
