@@ -4,16 +4,21 @@ The service answers one request per date with a JSON array of that date's
 sale records. ``SalesServiceSource`` is a Python data source: the dates of
 the range are spread over input partitions, so executors fetch them in
 parallel (``partitions`` bounds the concurrency the service sees), each
-request with a timeout and a check that the answer is an array. The payload is
-parsed JVM-side with ``from_json`` and the declared schema.
+request with a timeout and a check that the answer is an array. An answer is
+read and handed on in pieces of whole records, so a worker never holds a day. The
+pieces are parsed JVM-side with ``from_json`` and the declared schema.
 """
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
 import json
+import re
 import urllib.request
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +40,58 @@ def request_url(template: str, day: dt.date) -> str:
     )
 
 
-def fetch_text(url: str, timeout: float) -> str:
-    """GET a URL; HTTP errors and timeouts raise, so a failed day never looks empty."""
+PIECE_BYTES = 1024**2
+_SPACE = re.compile(r"[ \t\n\r]*")
+_ELEMENT_END = re.compile(r"[ \t\n\r]*[],]")
+
+
+def fetch_text(url: str, timeout: float) -> Iterator[str]:
+    """GET a URL, its text in parts; HTTP errors and timeouts raise, so a failed day never looks empty."""
     with urllib.request.urlopen(url, timeout=timeout) as resp:
         status = getattr(resp, "status", None)
         if status is not None and status >= 400:
             raise OSError(f"{url} answered {status}")
-        return resp.read().decode("utf-8")
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        while part := resp.read(PIECE_BYTES):
+            yield decoder.decode(part)
+        yield decoder.decode(b"", final=True)
+
+
+def split_array(parts: Iterable[str]) -> Iterator[str]:
+    """A JSON array that comes in parts of text, as one or more arrays of whole elements.
+
+    Anything but one complete array raises ``ValueError``.
+    """
+    decode = json.JSONDecoder().raw_decode
+    text, expected, given = "", "array", False
+    for part in parts:
+        text, at, elements = text + part, 0, []
+        while (at := _SPACE.match(text, at).end()) < len(text):
+            if expected == "array" and text[at] == "[":
+                at, expected = at + 1, "element or end"
+            elif expected in ("element or end", "comma or end") and text[at] == "]":
+                at, expected = at + 1, "nothing"
+            elif expected == "comma or end" and text[at] == ",":
+                at, expected = at + 1, "element"
+            elif expected in ("element", "element or end"):
+                try:
+                    end = decode(text, at)[1]
+                except ValueError:
+                    break  # its rest may come with the next part
+                if not _ELEMENT_END.match(text, end):
+                    break  # a number may go on
+                elements.append(text[at:end])
+                at, expected = end, "comma or end"
+            else:
+                raise ValueError(f"expected {expected}, found {text[at]!r}")
+        text = text[at:]
+        if elements:
+            given = True
+            yield f"[{','.join(elements)}]"
+    if expected != "nothing":
+        raise ValueError(f"expected {expected}, found the end")
+    if not given:
+        yield "[]"
 
 
 class SalesServiceReader(DataSourceReader):
@@ -61,11 +111,13 @@ class SalesServiceReader(DataSourceReader):
         for iso in partition.dates:
             day = dt.date.fromisoformat(iso)
             url = request_url(self.url, day)
-            body = fetch_text(url, self.timeout)
+            key = pa.array([int(day.strftime("%Y%m%d"))], pa.int32())
             # An error page or a cut-off answer must not pass for a day without sales.
-            if not isinstance(json.loads(body), list):
-                raise ValueError(f"{url} did not answer with a JSON array")
-            yield (int(day.strftime("%Y%m%d")), body)
+            try:
+                for piece in split_array(fetch_text(url, self.timeout)):
+                    yield pa.record_batch([key, pa.array([piece])], ["date_key", "payload"])
+            except ValueError as e:
+                raise ValueError(f"{url} did not answer with a JSON array: {e}") from e
 
 
 class SalesServiceSource(DataSource):

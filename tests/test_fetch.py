@@ -47,3 +47,29 @@ def test_a_failed_request_raises(spark, scratch):
     url = serve(scratch)
     with pytest.raises(Exception):
         fetch_sales(spark, url, "2025-01-01", "2025-01-05").collect()
+
+
+def test_a_long_answer_comes_in_pieces_of_whole_records(spark, scratch):
+    from starmart.sources.fetch import PIECE_BYTES, SalesServiceReader
+
+    # Made-up answer of several pieces, with text that looks like the end of a record.
+    rows = [{"sale_id": i, "payment_method": "é]},{" * 20} for i in range(30_000)]
+    with open(os.path.join(scratch, "sales_2025-01-01.json"), "w", encoding="utf-8") as f:
+        json.dump(rows, f, ensure_ascii=False)
+    reader = SalesServiceReader({"url": "file://" + scratch + "/sales_{iso}.json", "start": "2025-01-01", "end": "2025-01-01"})
+    pieces = [b.column("payload")[0].as_py() for b in reader.read(reader.partitions()[0])]
+    assert len(pieces) > 2 and max(map(len, pieces)) < 2 * PIECE_BYTES
+    assert [r for p in pieces for r in json.loads(p)] == rows
+
+
+def test_an_array_is_split_wherever_its_parts_end():
+    from starmart.sources.fetch import split_array
+
+    text = ' [ {"a": "]"} , 12 , -3.5e2,null ,[1, 2],"x,\\"" ] \n'
+    for size in range(1, len(text) + 1):
+        parts = [text[i : i + size] for i in range(0, len(text), size)]
+        assert [x for p in split_array(parts) for x in json.loads(p)] == json.loads(text)
+    assert list(split_array(["[", "]"])) == ["[]"]
+    for wrong in ("", "{}", "[1", "[1,]", "[1 2]", "[1]]", "[,1]", "[1] x", "<html>"):
+        with pytest.raises(ValueError):
+            list(split_array(list(wrong)))
