@@ -123,3 +123,24 @@ def test_landing_round_trip_replaces_days_and_lands_empty_days(spark, scratch):
     back = read_raw_zone(spark, root, "2025-01-01", "2025-01-01")
     assert [r["sale_id"] for r in back.collect()] == [1]
     assert sorted(r["sale_id"] for r in read_raw_zone(spark, root).collect()) == [1, 5, 6, 7]
+
+
+def test_records_become_text_only_after_they_are_brought_together(spark, small_dir):
+    from starmart.schemas import SALE_COLUMNS
+    from starmart.sinks.landing import array_pieces
+    from starmart.sources import tables
+
+    keys = spark.createDataFrame([(20251128,), (20251129,)], "date_key int")
+    sales = tables.raw_sales(spark, small_dir)
+    picked = sales.join(keys, sales["date_id"] == keys["date_key"]).select("date_key", *SALE_COLUMNS)
+    plan = array_pieces(picked, keys)._jdf.queryExecution().analyzed().toString()
+    assert 0 <= plan.find("to_json") < plan.find("Window [") and plan.count("to_json") == 1
+
+
+def test_sales_of_a_long_range_are_ranked_without_a_join(spark, small_dir):
+    from starmart.plans.curation import sales_source
+
+    days = [20250100 + d for d in range(1, 32)] + [20250200 + d for d in range(1, 29)]
+    long, short = sales_source(spark, small_dir, days), sales_source(spark, small_dir, days[:20]).unionByName(sales_source(spark, small_dir, days[20:]))
+    assert "Join" not in long._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, long.collect())) == sorted(map(str, short.collect()))
