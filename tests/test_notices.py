@@ -58,3 +58,13 @@ def test_reconciliation_counts_distinct_notices(spark):
     got = {r["file_id"]: r["notices"] for r in landing_reconciliation(files, notices(spark)).collect()}
     # Object stores encode a space as '+', so notice 2's key names file 11.
     assert got == {10: 2, 11: 1, 12: 0}
+
+
+def test_announced_bodies_are_spread_before_they_are_parsed(spark, odd_dir, monkeypatch):
+    from starmart.plans import curation
+    from starmart.sources import tables
+
+    plans = []
+    monkeypatch.setattr(curation, "write_fact", lambda rows, *_: plans.append(rows._jdf.queryExecution().analyzed().toString()))
+    curation.curate_announced(tables.landed_files(spark, odd_dir), tables.arrival_notices(spark, odd_dir), "unused", "append")
+    assert len(plans) == 1 and "RepartitionByExpression [file_id" in plans[0]
