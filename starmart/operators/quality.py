@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_from_key, file_day
@@ -175,8 +175,11 @@ def orphan_keys(lines: DataFrame, products: DataFrame, stores: DataFrame, custom
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """sale_ids with more than one landed row: copies, landings and exact repeats."""
     cols = raw.columns
+    # Whole rows are compared only where a sale_id repeats; one shuffle by sale_id serves all steps.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("sale_id"))
+    repeated = raw.repartition("sale_id").withColumn("_copies", copies).where(F.col("_copies") > 1)
     # Distinct whole rows first (null equals null), then count per sale_id.
-    per_row = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("sale_id")
         .agg(
@@ -184,7 +187,6 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
             F.countDistinct("landed_at").alias("landings"),
             F.count(F.lit(1)).alias("_distinct"),
         )
-        .where(F.col("copies") > 1)
         .select("sale_id", "copies", "landings", (F.col("copies") - F.col("_distinct")).alias("exact_repeats"))
     )
 
@@ -196,10 +198,9 @@ COMPARED_COLUMNS = sorted(c for c in SALE_COLUMNS if c != "sale_id")
 def conflicting_relandings(raw: DataFrame) -> DataFrame:
     """sale_ids whose values differ between their first and latest landing.
 
-    The first and the latest row of each sale_id come from two
-    ``row_number() == 1`` selections, each limited per map task before its
-    shuffle, so a line with very many copies sends at most one row per task;
-    the two results, one row per sale_id each, are joined on that unique key.
+    The first and the latest row of each sale_id come from two selections over
+    the same rows, dealt by sale_id; the two results, one row per sale_id each,
+    are joined on that unique key.
     """
     cols = ["sale_id", "landed_at", *COMPARED_COLUMNS]
     f = first_lines(raw.select(*cols)).select(
