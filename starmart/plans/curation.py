@@ -44,7 +44,9 @@ def sales_source(spark: SparkSession, data_dir: str, date_keys: list[int] | None
         return current_lines(raw).select(*SALE_COLUMNS)
     dated = F.col("date_id").isin([int(k) for k in date_keys])
     if len(date_keys) > FEW_DAYS:
-        return current_lines(raw).where(dated).select(*SALE_COLUMNS)
+        # A version on another day only has to win its rank: its values stay behind.
+        values = [F.when(dated, F.col(c)).alias(c) for c in SALE_COLUMNS if c != "sale_id"]
+        return current_lines(raw.select("sale_id", "landed_at", *values)).where(F.col("date_id").isNotNull()).select(*SALE_COLUMNS)
     return current_lines_where(raw, dated).select(*SALE_COLUMNS)
 
 
