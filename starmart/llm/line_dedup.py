@@ -41,6 +41,11 @@ CHUNK_BYTES = 500_000
 CHUNK_LINES = 1_000
 # So few lines are compared faster pair by pair than as a matrix.
 FEW_LINES = 12
+# Shingle sets and compared pairs that a task remembers.
+REMEMBERED_SETS = 32
+REMEMBERED_PAIRS = 1_000
+# Lines that are hashed together: their numbers fit the processor's cache.
+HASHED_LINES = 1_000
 
 # Bytes that go on with a UTF-8 character.
 _CONTINUING = bytes(range(0x80, 0xC0))
@@ -131,7 +136,7 @@ def bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = _different_lines(piece)
             if lines:
                 ids_parts.append(line_ids(lines))
-                keys_parts.append(band_keys(lines))
+                keys_parts += [band_keys(lines[i : i + HASHED_LINES]) for i in range(0, len(lines), HASHED_LINES)]
         if not ids_parts:
             continue
         ids = np.repeat(np.concatenate(ids_parts), BANDS)
@@ -191,18 +196,29 @@ def wanted_lines(slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 def shingles(line: bytes) -> set[str]:
     text = padded(line).decode("utf-8", "replace")
-    return {text[i : i + SHINGLE] for i in range(len(text) - SHINGLE + 1)}
+    return set(map("".join, zip(*(text[i:] for i in range(SHINGLE)))))
+
+
+def line_comparison() -> Callable[[bytes, bytes], bool]:
+    """Tells whether two lines are similar.
+
+    It remembers the last few shingle sets and answers: rows are sorted so that
+    the same lines come up soon after each other.
+    """
+    known = lru_cache(maxsize=REMEMBERED_SETS)(shingles)
+
+    def alike(one: bytes, other: bytes) -> bool:
+        x, y = known(one), known(other)
+        return similar(len(x & y), len(x), len(y), SIMILAR_PERCENT)
+
+    return lru_cache(maxsize=REMEMBERED_PAIRS)(alike)
 
 
 def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose shingle sets are similar enough."""
-    # The first line of a bucket comes up again and again.
-    known = lru_cache(maxsize=2_000)(shingles)
+    alike = line_comparison()
     for batch in batches:
-        keep = []
-        for one, other in zip(batch["line_a"].to_pylist(), batch["line_b"].to_pylist()):
-            x, y = known(one), known(other)
-            keep.append(similar(len(x & y), len(x), len(y), SIMILAR_PERCENT))
+        keep = list(map(alike, batch["line_a"].to_pylist(), batch["line_b"].to_pylist()))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -218,15 +234,13 @@ def line_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def links_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between different components among the lines of each (key, low, high), from rows sorted by these."""
+    """Links between different components among the lines of each (key, low, high), whose rows are neighbours."""
     compare = chunk_links(SIMILAR_PERCENT)
+    alike = line_comparison()
 
     def links_of_few(rows: pa.Table) -> pa.Table:
-        lines = list(zip(rows["id"].to_pylist(), rows["component"].to_pylist(), map(shingles, rows["line"].to_pylist())))
-        found = [
-            (a, b) for (a, one, x), (b, other, y) in combinations(lines, 2)
-            if one != other and similar(len(x & y), len(x), len(y), SIMILAR_PERCENT)
-        ]
+        lines = sorted(zip(rows["id"].to_pylist(), rows["component"].to_pylist(), rows["line"].to_pylist()))
+        found = [(a, b) for (a, one, x), (b, other, y) in combinations(lines, 2) if one != other and alike(x, y)]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     def links_of_many(rows: pa.Table) -> pa.Table:
@@ -275,21 +289,23 @@ def links_within_buckets(lines: DataFrame, linked: DataFrame) -> DataFrame:
     mixed = (
         members.groupBy("key")
         .agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor("id").alias("ids"),
-             F.min("component").alias("low"), F.max("component").alias("high"))
+             F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"))
         .where("n > 2 AND low <> high")
-        .groupBy("n", "size", "ids").agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.greatest(F.col("size") / CHUNK_BYTES, F.col("n") / CHUNK_LINES)).cast("int").alias("chunks"))
+        .groupBy("n", "size", "ids").agg(F.min("key").alias("key"), F.min("first").alias("first"))
+        .select("key", "first", F.ceil(F.greatest(F.col("size") / CHUNK_BYTES, F.col("n") / CHUNK_LINES)).cast("int").alias("chunks"))
     )
     own = F.pmod(F.xxhash64("id"), "chunks").cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     chunks = (
-        members.join(stored(mixed, "mixed-buckets"), "key").select("key", "id", "component", own.alias("own"), other.alias("other"))
-        .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
+        members.join(stored(mixed, "mixed-buckets"), "key").select("first", "key", "id", "component", own.alias("own"), other.alias("other"))
+        .select("first", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id", "component")
     )
-    group = ["key", "low", "high"]
+    # A line is in one bucket for each band. Those buckets that share their first
+    # line share most others too, and are compared one after another.
+    near = ["first", "low", "high"]
     return (
-        chunks.join(lines, "id").select(*group, "id", "component", "line")
-        .repartition(*group).sortWithinPartitions(*group).mapInArrow(links_in_chunks, "a long, b long")
+        chunks.join(lines, "id").select(*near, "key", "id", "component", "line")
+        .repartition(*near).sortWithinPartitions(*near, "key").mapInArrow(links_in_chunks, "a long, b long")
     )
 
 
