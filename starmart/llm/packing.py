@@ -22,6 +22,8 @@ from starmart.llm.tokens import encoder
 
 CAPACITY = 1024
 GROUP_PIECES = 20_000
+# Texts that are taken apart at a time: their words take many times their bytes.
+ENCODED_ROWS = 250
 # Exchanges that the local search of a group makes at most.
 SEARCH_STEPS = 2_000
 
@@ -31,7 +33,7 @@ def document_pieces(tokenizer: str, end_id: int, capacity: int) -> Callable[[Ite
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, ENCODED_ROWS):
             rows = []
             texts = [t.decode("utf-8", "replace") for t in batch["bytes"].to_pylist()]
             for doc_id, ids in zip(batch["id"].to_pylist(), encoder(tokenizer).encode(texts)):
