@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from starmart.llm.tables import pieces, utf8
+from starmart.llm.tables import pieces_by_size, utf8
 
 CONTEXT = 4
 # Documents of each language that the trees are learnt from.
 SAMPLE_DOCUMENTS = 500
 UNKNOWN = "und"
 # Words whose costs a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+# Bytes of texts that a worker takes apart at a time, unless one is longer.
+PIECE_BYTES = 1_000_000
 
 _BYTE = np.uint64(8)
 _MASKS = [np.uint64((1 << 8 * (k + 1)) - 1) for k in range(CONTEXT + 1)]
@@ -155,16 +157,12 @@ def identified_rows(documents: DataFrame) -> DataFrame:
     """Every input row as a struct ``row``, with the columns that ``identify_languages`` adds."""
     trees = train(documents.where(~held_out(F.col("doc_id"))))
     shared = documents.sparkSession.sparkContext.broadcast(trees)
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    texts = documents.select(
-        F.struct(*documents.columns).alias("row"), held_out(F.col("doc_id")).alias("held_out"),
-        F.when(letters, F.col("text").cast("binary")).alias("bytes"),
-    )
+    new = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = shared.value
-        for batch in pieces(batches):
-            texts = batch["bytes"].to_pylist()
+        for piece in pieces_by_size((pa.record_batch([a], ["bytes"]) for a in arrays), "bytes", PIECE_BYTES):
+            texts = piece["bytes"].to_pylist()
             lang, score, rate = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if t is not None] if trees else []
             if known:
@@ -176,10 +174,16 @@ def identified_rows(documents: DataFrame) -> DataFrame:
                 rate[known] = least / [sum(map(len, w)) + len(w) for w in words]
                 for i, b in zip(known, best.tolist()):
                     lang[i] = trees.languages[b]
-            yield pa.record_batch([batch["row"], batch["held_out"], pa.array(lang), pa.array(score), pa.array(rate)], ["row", *RESULTS])
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(rate)], new.names)
 
-    new = StructType().add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return texts.mapInArrow(work, StructType([*texts.schema.fields[:2], *new.fields]))
+    # Only texts go to Python and only results come back; the rows wait in Spark.
+    # Called nondeterministic, a text is judged once, however many results are used.
+    judged = F.arrow_udf(judge, new).asNondeterministic()
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return documents.select(
+        F.struct(*documents.columns).alias("row"), held_out(F.col("doc_id")).alias("held_out"),
+        judged(F.when(letters, F.col("text").cast("binary"))).alias("found"),
+    ).select("row", "held_out", "found.*")
 
 
 def identify_languages(documents: DataFrame) -> DataFrame:

@@ -269,6 +269,12 @@ def test_languages_of_held_out_documents(spark, nothing):
     assert [r.lang_pred for r in language.identify_languages(unlabelled).collect()] == ["und"]
 
 
+def test_rows_stay_in_spark_while_their_language_is_found(spark):
+    docs = spark.createDataFrame([(1, "ein Text", "de", "x")], "doc_id long, text string, lang string, source string")
+    plan = language.identified_rows(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "MapInArrow" not in plan
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     import corpus_pipeline
 
