@@ -2,10 +2,11 @@
 
 A window is ``WINDOW`` consecutive words. Each window has an anchor: the
 four-word run in it that comes first in a fixed order. Consecutive windows
-with the same anchor travel as one packed run of words to the partition of
-that anchor, so equal windows always meet, at about three times the text's own
-size instead of fifty times. There the runs are sorted and their windows
-compared.
+with the same anchor travel as one run to the partition of that anchor, so equal
+windows always meet. A run has a 64-bit hash of each of its windows, which takes
+eight bytes for a word of the text, however long its words are. There the runs
+are sorted and their windows compared: those with the same anchor and the same
+hash are equal.
 
 Anchors that are frequent in the whole corpus come last in the order. A window
 that reaches only one word beyond a widespread passage therefore goes to an
@@ -32,12 +33,10 @@ ANCHOR_WORDS = 4
 SLOT_BITS = 18
 FREQUENT = 8
 LEAST_FREQUENT = 16
-# Words that one comparison holds at a time, unless one anchor has more.
-CHUNK_WORDS = 2_000_000
+# Windows that one comparison holds at a time, unless one anchor has more.
+CHUNK_WINDOWS = 2_000_000
 
 _SPAN = WINDOW - ANCHOR_WORDS + 1
-_FACTOR = 0xD1342543DE82EF95
-_INVERSE = pow(_FACTOR, -1, 2**64)
 
 
 def frequent_slots(texts: DataFrame) -> np.ndarray:
@@ -76,11 +75,12 @@ def window_anchors(codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def packed_runs(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cuts texts into runs of windows with one anchor: (anchor, id, first, last, words).
+    """Cuts texts into runs of windows with one anchor: (anchor, id, first, last, windows).
 
-    ``first`` and ``last`` are word positions, the last one exclusive. A run
-    that a document with a smaller id has in the same batch needs no further
-    comparison: it is sent without its words.
+    ``first`` and ``last`` are word positions, the last one exclusive, and
+    ``windows`` has the hashes of the run's windows. A run that a document with
+    a smaller id has in the same batch needs no further comparison: it is sent
+    without them.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,18 +90,17 @@ def packed_runs(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
                 words = text.as_py().split()
                 if len(words) < WINDOW:
                     continue
-                of = window_anchors(word_hashes(words), frequent)
+                codes = word_hashes(words)
+                of = window_anchors(codes, frequent)
                 start = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
                 first = start.tolist()
-                last = [x + WINDOW - 1 for x in first[1:]] + [len(words)]
-                joined = b" ".join(words)
-                offset = np.zeros(len(words) + 1, np.int64)
-                np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1, out=offset[1:])
-                packed += [joined[a:b] for a, b in zip(offset[start].tolist(), (offset[last] - 1).tolist())]
+                end = [*first[1:], len(of)]
+                hashes = run_hashes(codes, WINDOW).tobytes()
+                packed += [hashes[8 * a : 8 * b] for a, b in zip(first, end)]
                 anchors.append(of[start])
                 ids += [row] * len(first)
                 firsts += first
-                lasts += last
+                lasts += [x + WINDOW - 1 for x in end]
             if not packed:
                 continue
             least: dict[bytes, int] = {}
@@ -116,45 +115,25 @@ def packed_runs(frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
                     pa.array(lasts, pa.int32()),
                     pa.array([run if least[run] == row else None for run, row in zip(packed, ids)], pa.binary()),
                 ],
-                ["anchor", "id", "first", "last", "words"],
+                ["anchor", "id", "first", "last", "windows"],
             )
 
     return work
 
 
-def repeated_windows(ids: np.ndarray, counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """For each word position, whether the window there also starts in a smaller id.
-
-    ``codes`` are the word hashes of all runs, one after the other, ``counts``
-    their numbers of words and ``ids`` their documents, in ascending order.
-    """
-    power = np.full(len(codes), _FACTOR, np.uint64)
-    back = np.full(len(codes), _INVERSE, np.uint64)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * np.cumprod(power), out=sums[1:])
-    ends = np.cumsum(counts)
-    starts = np.ones(len(codes), bool)
-    for i in range(1, WINDOW):
-        starts[ends - i] = False
-    at = np.flatnonzero(starts)
-    row = np.repeat(np.arange(len(ids)), counts)[at]
-    key = (sums[at + WINDOW] - sums[at]) * np.cumprod(back)[at]
-    order = np.argsort(key, kind="stable")
-    new = np.append(True, key[order][1:] != key[order][:-1])
-    # Equal keys follow each other by id: the first one has the smallest.
+def repeated_windows(ids: np.ndarray, anchors: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each window, whether a smaller id has it too; ``ids`` ascend."""
+    order = np.lexsort((hashes, anchors))
+    new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(anchors[order]) != 0))
+    # Equal windows follow each other by id: the first one has the smallest.
     lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later = ids[row[order]] > ids[row[lead]]
-    mine, other = at[order[later]], at[lead[later]]
-    same = np.ones(len(mine), bool)
-    for i in range(WINDOW):
-        same &= codes[mine + i] == codes[other + i]
-    out = np.zeros(len(codes), bool)
-    out[mine[same]] = True
+    out = np.zeros(len(ids), bool)
+    out[order] = ids[order] > ids[lead]
     return out
 
 
 def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated stretches (id, first, last) of runs sorted by anchor, words and id."""
+    """The repeated stretches (id, first, last) of runs sorted by anchor, windows and id."""
     rows: list[tuple] = []
     held: list[tuple] = []
     size = 0
@@ -162,25 +141,26 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def compare() -> None:
         held.sort(key=lambda r: r[1])
-        words = [r[4].split() for r in held]
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        hit = repeated_windows(
-            np.array([r[1] for r in held], np.int64), counts, word_hashes([w for run in words for w in run])
-        )
-        edge = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
+        counts = np.array([len(r[4]) // 8 for r in held])
+        anchors, ids, firsts = (np.array([r[i] for r in held], np.int64) for i in range(3))
+        hit = repeated_windows(np.repeat(ids, counts), np.repeat(anchors, counts), np.frombuffer(b"".join(r[4] for r in held), np.uint64))
+        # A stretch ends with its run at the latest.
         ends = np.cumsum(counts)
-        for a, b in edge.reshape(-1, 2).tolist():
-            run = int(np.searchsorted(ends, a, "right"))
-            shift = held[run][2] - int(ends[run] - counts[run])
-            found.append((held[run][1], a + shift, b + shift + WINDOW - 1))
+        border = np.zeros(len(hit) + 1, bool)
+        border[0] = border[ends] = True
+        opens = np.flatnonzero(hit & (border[:-1] | ~np.append(False, hit[:-1])))
+        closes = np.flatnonzero(hit & (border[1:] | ~np.append(hit[1:], False))) + 1
+        run = np.searchsorted(ends, opens, "right")
+        shift = (firsts + counts - ends)[run]
+        found.extend(zip(ids[run].tolist(), (opens + shift).tolist(), (closes + shift + WINDOW - 1).tolist()))
 
     def close() -> None:
         """Keeps the runs of an anchor if several documents have it."""
         nonlocal size
         if len(rows) > 1 and any(r[1] != rows[0][1] for r in rows):
             held.extend(rows)
-            size += sum(r[3] - r[2] for r in rows)
-            if size >= CHUNK_WORDS:
+            size += sum(len(r[4]) // 8 for r in rows)
+            if size >= CHUNK_WINDOWS:
                 compare()
                 held.clear()
                 size = 0
@@ -193,7 +173,7 @@ def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     previous = None
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "id", "first", "last", "words"))):
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "id", "first", "last", "windows"))):
             if row[4] is None:
                 found.append(row[1:4])
                 continue
@@ -248,12 +228,12 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), utf8(F.col("text")).alias("bytes"))
     known = texts.where("id IS NOT NULL")
     runs = known.mapInArrow(
-        packed_runs(frequent_slots(known)), "anchor long, id long, first int, last int, words binary"
+        packed_runs(frequent_slots(known)), "anchor long, id long, first int, last int, windows binary"
     )
     # Runs that are known to repeat only pass through: they go where their document's hash says.
-    spread = runs.withColumn("anchor", F.when(F.col("words").isNull(), F.xxhash64("id", "first")).otherwise(F.col("anchor")))
+    spread = runs.withColumn("anchor", F.when(F.col("windows").isNull(), F.xxhash64("id", "first")).otherwise(F.col("anchor")))
     found = (
-        spread.repartition("anchor").sortWithinPartitions("anchor", "words", "id")
+        spread.repartition("anchor").sortWithinPartitions("anchor", "windows", "id")
         .mapInArrow(compare_runs, "id long, first int, last int")
     )
     repeated = stored(found, "repeated").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("repeated"))

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,14 @@ def test_repeated_passages_match_brute_force(docs, nothing):
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_travel_as_eight_bytes_a_window():
+    text = made_up(1, 1_000).encode()
+    batch = pa.record_batch([pa.array([1]), pa.array([text], pa.binary())], ["id", "bytes"])
+    runs, = substring_dedup.packed_runs(np.zeros(1 << substring_dedup.SLOT_BITS, bool))(iter([batch]))
+    assert runs.num_rows > 10
+    assert sum(map(len, runs.column(4).to_pylist())) == 8 * (len(text.split()) - 49)
+
+
 def test_near_duplicates_match_brute_force(docs, nothing):
     sets = {}
     for doc_id, text, *_ in ROWS:
