@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -27,9 +27,11 @@ _SAFE = re.compile(r"[ \n]*\S+|")
 # What any other piece has, when pieces are joined with zero bytes.
 _ODD = re.compile(r"[^\S \n]|[ \n](?:\0|\Z)")
 
-# Pieces of one Latin word and punctuation. Their parts are encoded apart by
-# both tokenizers, and a word needs none of the rules that find words.
-_LATIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+# Pieces of one Latin word and punctuation are taken apart: both tokenizers encode
+# their parts alone, and a word needs none of the rules that find words. Left out are
+# apostrophes, which may belong to a word, and the letter that lower-casing takes apart.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+_MARKS = punctuation.replace("'", "")
 
 
 class _Spelling(dict):
@@ -61,9 +63,9 @@ class TextEncoder:
             self._bytes[i] = len(token.removesuffix(mark))
         self._drops_spaces = bool(mark)
         self._model = self._tokenizer.model
-        self._spelling = _Spelling()
-        self._parts: dict[str, bytes] = {}
-        self._recent: dict[str, bytes | None] = {}
+        self._spelling = _Spelling({0: "\0"})  # zero bytes keep words apart
+        self._line_feed = self._ids("\n").tobytes()
+        self._recent: dict[str, bytes | None] = {"": b""}
         self._older: dict[str, bytes | None] = {}
 
     def _ids(self, text: str) -> np.ndarray:
@@ -80,45 +82,58 @@ class TextEncoder:
             else:
                 new.append(piece)
         if _ODD.search("\0".join(new)):
-            recent.update((p, None) for p in new if not _SAFE.fullmatch(p))
+            odd = [p for p in new if not _SAFE.fullmatch(p)]
+            recent.update((p, self._ids(p).tobytes() if self._drops_spaces else None) for p in odd)
             new = [p for p in new if p not in recent]
-        new = [p for p in new if not self._learn_latin(p)]
-        # Pieces at the start of a text have no white space that keeps them apart.
-        for piece in [p for p in new if p[:1] not in (" ", "\n")]:
-            recent[piece] = self._ids(piece).tobytes()
-        new = [p for p in new if p[:1] in (" ", "\n")]
+        new = self._learn_latin(new)
+        if not self._drops_spaces:
+            # Pieces at the start of a text have no white space that keeps them apart.
+            for piece in [p for p in new if p[:1] not in (" ", "\n")]:
+                recent[piece] = self._ids(piece).tobytes()
+            new = [p for p in new if p[:1] in (" ", "\n")]
         for i in range(0, len(new), 2_000):
             self._encode_joined(new[i : i + 2_000])
 
-    def _learn_latin(self, piece: str) -> bool:
-        """Encodes a piece of one Latin word and punctuation; False if it isn't one."""
-        match = _LATIN.fullmatch(piece)
-        if not match:
-            return False
-        gap, word, marks = match.groups()
+    def _learn_latin(self, pieces: list[str]) -> list[str]:
+        """Encodes the pieces of one Latin word and punctuation; returns the others."""
+        recent = self._recent
+        found, words, ends, others = [], [], [], []
+        for piece in pieces:
+            body = piece.rstrip(_MARKS)
+            word = body.removeprefix("\n")
+            letters = word.removeprefix(" ")
+            if letters.isalpha() and (letters.isascii() or _LATIN.fullmatch(letters)):
+                found.append(piece)
+                words.append(word)
+                ends.append(piece[len(body) :])
+            else:
+                others.append(piece)
         if self._drops_spaces:
-            gap, word = "", word.lower()
-            if not _LATIN.fullmatch(word):  # a letter that lower-casing takes apart
-                return False
-        key = word if gap == "\n" else gap + word
-        ids = self._recent.get(key)
-        if ids is None:
-            found = [t.id for t in self._model.tokenize(key.translate(self._spelling))]
-            ids = self._recent[key] = struct.pack(f"<{len(found)}I", *found)
-        for part in ("\n" if gap == "\n" else "", marks):
-            if part and part not in self._parts:
-                self._parts[part] = self._ids(part).tobytes()
-        if gap == "\n":
-            ids = self._parts["\n"] + ids
-        self._recent[piece] = ids + self._parts[marks] if marks else ids
-        return True
+            words = "\0".join(words).lower().split("\0")
+        for marks in set(ends).difference(recent):
+            recent[marks] = self._ids(marks).tobytes()
+        self._encode_words(list(set(words).difference(recent)))
+        for piece, word, marks in zip(found, words, ends):
+            ids = recent[word] + recent[marks] if marks else recent[word]
+            recent[piece] = self._line_feed + ids if piece[0] == "\n" else ids
+        return others
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encodes single words, which need no rules that find words."""
+        tokenize, ids, ends = self._model.tokenize, [], []
+        for spelt in "\0".join(words).translate(self._spelling).split("\0"):
+            ids += [token.id for token in tokenize(spelt)]
+            ends.append(4 * len(ids))
+        data = np.array(ids, "<u4").tobytes()
+        self._recent.update((word, data[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
     def _encode_joined(self, pieces: list[str]) -> None:
         """Encodes the pieces as one text and cuts the ids where the pieces' bytes end."""
-        spelt = pieces
+        text, spelt = "".join(pieces), pieces
         if self._drops_spaces:
-            spelt = self._tokenizer.normalizer.normalize_str("".join(pieces)).split(" ")[1:]
-        ids = self._ids("".join(pieces))
+            text = " ".join(pieces)
+            spelt = self._tokenizer.normalizer.normalize_str(text).split(" ")
+        ids = self._ids(text)
         # The zero byte after each piece is taken off again.
         marks = np.flatnonzero(np.frombuffer(("\0".join(spelt) + "\0").encode(), np.uint8) == 0)
         ends = marks - np.arange(len(marks))
@@ -132,11 +147,18 @@ class TextEncoder:
             self._recent[piece] = data[start:end]
             start = end
 
+    def _cut(self, text: str) -> list[str]:
+        """The pieces of a text: words, with the white space before them if it counts."""
+        if "\0" in text:  # marks the cuts; texts that have one are encoded whole
+            return []
+        if self._drops_spaces:
+            return text.replace("\n", " ").split(" ")
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self._recent) > REMEMBERED:
-            self._older, self._recent = self._recent, {}
-        # A zero byte marks the cuts; texts that have one are encoded whole.
-        cut = [[] if "\0" in t else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
+            self._older, self._recent = self._recent, {"": b""}
+        cut = [self._cut(t) for t in texts]
         self._learn(set().union(*cut))
         known, out = self._recent.__getitem__, []
         for text, pieces in zip(texts, cut):

@@ -17,6 +17,7 @@ from starmart.llm import (
     exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, personal_data, substring_dedup, token_files,
 )
 from starmart.llm.tables import stored, temporary_tables
+from starmart.llm.tokens import TextEncoder
 
 WORDS = [a + b for a in "ka lo mi re su ta vo ne pi du".split() for b in "n r s t l m".split()]
 
@@ -210,6 +211,19 @@ def encoded(text, name, end):
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_with_punctuation_are_encoded_without_the_word_rules(name, monkeypatch):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    joined = []
+    by_rules = encoder._encode_joined
+    monkeypatch.setattr(encoder, "_encode_joined", lambda pieces: (joined.extend(pieces), by_rules(pieces)))
+    texts = ["One two, Été***\nThree) four\" FIVE...%", " six; seven--\nEight|", ""]
+    assert encoder.encode(texts) == [encoded(t, name, 0)[:-4] for t in texts]
+    assert not joined
+    texts = ["it's (one) İs\ttwo\n\n3 'll. don't's 漢字 e\u0301a\u00a0b", "\u0301 a\0b c", "<|endoftext|> x<|endoftext|>"]
+    assert encoder.encode(texts) == [encoded(t, name, 0)[:-4] for t in texts]
+
+
 def test_token_files_give_back_all_ids(spark, docs, nothing, scratch):
     name = "word_bpe_49k.json"
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
